@@ -43,8 +43,13 @@ def parse_decimal(x: str) -> str:
     return f"CASE WHEN regexp_full_match({s}, '{DECIMAL}') THEN TRY_CAST({s} AS DOUBLE) END"
 
 
+def is_nan(x: str) -> str:
+    # NaN is whatever is neither finite nor infinite; isnan() misses some stored NaN patterns.
+    return f"(NOT isfinite({x}) AND NOT isinf({x}))"
+
+
 def nan_null(x: str) -> str:
-    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS {x}"
+    return f"CASE WHEN {is_nan(x)} THEN NULL ELSE {x} END AS {x}"
 
 
 _DOUBLES = ["dur", "rate", "sload", "dload", "sinpkt", "dinpkt", "sjit", "djit", "tcprtt",
