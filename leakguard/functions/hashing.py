@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 
 def seeded_hex(seed: int, ident: Column, salt: str = "") -> Column:
-    """Lowercase hex MD5 of '<seed>:<salt>' followed by the id in decimal."""
-    prefix = f"{seed}:{salt}"
+    """Lowercase hex MD5 of '<seed>:' (or '<seed>:<salt>:' with a salt) followed
+    by the id in decimal."""
+    prefix = f"{seed}:{salt}:" if salt else f"{seed}:"
     return F.md5(F.concat(F.lit(prefix), ident.cast("string")))
 
 
