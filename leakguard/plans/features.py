@@ -150,3 +150,69 @@ def apply_state_from(spark: SparkSession, path: str, df: DataFrame, keep: list[s
     return linear_long(df, state, keep)
 
 
+
+
+# -- the four variants, fitted on the prepared train split ------------------------------------
+
+def _variant_run(spark: SparkSession, folder: str, save: bool):
+    from leakguard.operators import variants as var
+    from leakguard.plans.preparation import prepared
+    from leakguard.session import materialize
+
+    frame = materialize(prepared(spark, folder).frame)
+    train = frame.where(F.col("split") == "train").drop("split")
+    states = var.fit_variants(train, ROLES)
+    root = scratch_path(spark, "feature-variants") if save else None
+    checks, listing = [], []
+    for v in var.VARIANTS:
+        state = states[v.name]
+        names = var.feature_list(v, state)
+        if root:
+            save_state(state, f"{root}/{v.name}", v.name, DEFAULT_SEED, names)
+        wide = var.transform(v, state, frame.drop(ROLES.id), ["split"])
+        checks.append(var.check_splits(v, wide, names, "split", ["train", "val", "test"]))
+        listing += [(v.name, i, n) for i, n in enumerate(names)]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out, listing, states
+
+
+def fit_feature_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the four variants on the prepared train split, save their state,
+    transform every split and fail on missing values or differing columns;
+    returns each variant's ordered feature names."""
+    checks, listing, _ = _variant_run(spark, folder, save=True)
+    failed = checks.where(~F.col("passed")).collect()
+    if failed:
+        bad = ", ".join(f"{r['variant']}/{r['split']}" for r in failed)
+        raise ValueError(f"transformed splits failed validation: {bad}")
+    return spark.createDataFrame(listing, "variant string, position int, feature string")
+
+
+def validate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per variant and split: rows, missing values, column agreement and a verdict."""
+    checks, _, _ = _variant_run(spark, folder, save=False)
+    return checks
+
+
+def feature_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Width, leak flag, served models and primary flag of each variant; the
+    input files' fingerprints are written next to the manifest."""
+    from leakguard.operators import variants as var
+    from leakguard.plans.preparation import prepared
+    from leakguard.sources.fingerprints import file_fingerprints
+    from leakguard.sources.tables import table_path
+
+    frame = prepared(spark, folder).frame
+    states = var.fit_variants(frame.where(F.col("split") == "train").drop("split"), ROLES)
+    rows = [(v.name, len(var.feature_list(v, states[v.name])), v.include_leak, v.serves,
+             not v.include_leak, DEFAULT_SEED) for v in var.VARIANTS]
+    manifest = spark.createDataFrame(
+        rows, "variant string, n_features int, leak_included boolean, serves string, "
+              "primary boolean, seed int")
+    report = scratch_path(spark, "feature-manifest")
+    manifest.coalesce(1).write.json(f"{report}/manifest")
+    inputs = [table_path(folder, "flow_train"), table_path(folder, "flow_test")]
+    file_fingerprints(spark, inputs).coalesce(1).write.json(f"{report}/input_fingerprints")
+    return manifest

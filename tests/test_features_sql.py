@@ -28,3 +28,18 @@ def test_matches_sql(spark, scale, job, sql):
     got = job(spark, path).toPandas()
     want = duck(path).sql(sql).df()
     assert_same_rows(got, want)
+
+
+VARIANT_CASES = [
+    (P.fit_feature_variants, S.FIT_FEATURE_VARIANTS_SQL),
+    (P.validate_features, S.VALIDATE_FEATURES_SQL),
+    (P.feature_manifest, S.FEATURE_MANIFEST_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", VARIANT_CASES, ids=[c[0].__name__ for c in VARIANT_CASES])
+def test_variants_match_sql(spark, job, sql):
+    path = folder("sf0.001")
+    got = job(spark, path).toPandas()
+    want = duck(path).sql(sql).df()
+    assert_same_rows(got, want)
