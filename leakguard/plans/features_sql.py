@@ -7,7 +7,7 @@ from leakguard.plans.flow_sql import NUMERIC
 _NUM = NUMERIC.split(", ")
 _CATS = ("proto", "service", "state")
 
-def _base(train_sql: str, numeric: list[str]) -> str:
+def _base(train_sql: str, numeric: list[str], test_sql: str | None = None) -> str:
     """CTEs fitting medians, quartiles and vocabularies on ``train_sql`` rows and
     preparing the cleaned test rows, for the given numeric columns."""
     num = ", ".join(numeric)
@@ -15,7 +15,7 @@ def _base(train_sql: str, numeric: list[str]) -> str:
     positions = ", ".join(f"('{c}', {i})" for i, c in enumerate(numeric))
     return f"""
     fitrows AS ({train_sql}),
-    testrows AS ({clean('flow_test')}),
+    testrows AS ({test_sql or clean('flow_test')}),
     pos AS (SELECT * FROM (VALUES {positions}) v(column_name, position)),
     ctn AS (SELECT id, {as_double} FROM fitrows),
     csn AS (SELECT id, {as_double} FROM testrows),

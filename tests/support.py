@@ -3,6 +3,7 @@ order-insensitive comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -43,6 +44,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "as_tuple") and hasattr(v, "quantize"):
         return float(v)
     return v
