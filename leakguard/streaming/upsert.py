@@ -1,0 +1,32 @@
+"""Partition-wise replacement of rows in a Parquet sink."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from leakguard.session import materialize
+
+
+def read_existing(spark: SparkSession, path: str, where: Column | None = None
+                  ) -> DataFrame | None:
+    """The sink's rows (optionally filtered, which prunes partitions), or None
+    before the first write."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df.where(where) if where is not None else df
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite exactly the partitions present in ``rows``.
+
+    ``rows`` may be derived from the sink itself, so it is checkpointed to
+    the shared checkpoint folder before the sink is rewritten.
+    """
+    stable = materialize(rows)
+    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
