@@ -162,17 +162,18 @@ def summarize_vocabulary(vocabulary: DataFrame, columns: list[str]
     return kept, pooled, size
 
 
-def fit(train: DataFrame, roles: Roles, include_leak: bool = True) -> FittedState:
+def fit(train: DataFrame, roles: Roles, include_leak: bool = True,
+        with_numeric: bool = True) -> FittedState:
     """Fit numeric parameters and vocabularies on cleaned training rows.
 
     Fitting with ``include_leak=True`` gives state for every variant:
     ``without_leak()`` derives the variant without leak columns, so medians
-    are computed once.
+    are computed once. ``with_numeric=False`` fits the vocabularies only.
     """
     columns = train.columns
     numeric = roles.numeric(columns, include_leak=include_leak)
     cats = roles.categoricals(columns)
-    params = fit_numeric(train, numeric)
+    params = fit_numeric(train, numeric) if with_numeric else []
     vocab = materialize(fit_vocabulary(train, cats))
     kept, pooled, size = summarize_vocabulary(vocab, cats)
     return FittedState(params, cats, vocab, kept, pooled, size, include_leak, tuple(roles.leak))

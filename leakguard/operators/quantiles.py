@@ -7,8 +7,9 @@ every bracket and measures how many values fall inside, brackets that are
 still too wide are narrowed with another sketch over their values only, and
 finally the distinct values inside each bracket (equal values collapse
 before the shuffle, so a heavily repeated value costs one row) are ranked
-exactly. Columns with at most ``max_candidates`` values skip the sketch and
-are ranked directly.
+exactly. Columns with at most ``max_candidates`` values use Spark's exact
+``percentile`` directly, whose per-task map then holds at most that many
+values.
 The answer is exact; only one value per wanted rank reaches the driver.
 
 Quantiles use linear interpolation at position ``(n - 1) * p`` over the
@@ -180,15 +181,13 @@ def _select(vals: DataFrame, brackets: list[_Bracket]) -> dict[str, dict[int, fl
     w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding,
                                                          Window.currentRow)
     cum = grouped.withColumn("cum", F.sum("cnt").over(w))
-    wanted = [(j, k - b.below) for j, b in enumerate(brackets) for k in b.ranks]
-    need = F.array(*[F.lit(k) for _, k in wanted])
-    owner = F.array(*[F.lit(j) for j, _ in wanted])
-    hits = cum.select("t", "v", "cum", "cnt",
-                      F.arrays_zip(owner.alias("o"), need.alias("k")).alias("w"))
-    hits = hits.select("t", "v", "cum", "cnt", F.explode("w").alias("w")).where(
-        (F.col("w.o") == F.col("t")) & (F.col("cum") - F.col("cnt") <= F.col("w.k"))
-        & (F.col("w.k") < F.col("cum")))
-    for r in hits.select("t", "v", F.col("w.k").alias("k")).collect():
+    # The wanted ranks are one small row each (bounded by columns x ranks),
+    # broadcast and matched to the candidate whose cumulative count covers them.
+    wanted = vals.sparkSession.createDataFrame(
+        [(j, k - b.below) for j, b in enumerate(brackets) for k in b.ranks], "t int, k long")
+    hits = cum.join(F.broadcast(wanted), "t").where(
+        (F.col("cum") - F.col("cnt") <= F.col("k")) & (F.col("k") < F.col("cum")))
+    for r in hits.select("t", "v", "k").collect():
         b = brackets[r["t"]]
         out.setdefault(b.column, {})[r["k"] + b.below] = r["v"]
     return out
@@ -209,40 +208,82 @@ def quantile_ranks(n: int, p: float) -> list[int]:
     return sorted({math.floor(pos), math.ceil(pos)})
 
 
+def _small_and_large(counts: dict[str, int], max_candidates: int) -> tuple[list, list]:
+    small = [c for c, n in counts.items() if 0 < n <= max_candidates]
+    large = [c for c, n in counts.items() if n > max_candidates]
+    return small, large
+
+
+def _percentiles(vals: DataFrame, exprs: dict[str, Column], probs: list[float]) -> dict:
+    """Spark's exact ``percentile`` for columns known to hold few values: its
+    per-task state is a map of distinct values, bounded by the caller."""
+    names = list(exprs)
+    row = vals.agg(*[F.percentile(exprs[c], probs).alias(f"p{i}")
+                     for i, c in enumerate(names)]).collect()[0]
+    return {c: dict(zip(probs, row[f"p{i}"])) for i, c in enumerate(names)}
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    **kwargs) -> dict[str, dict]:
+                    max_candidates: int = MAX_CANDIDATES, **kwargs) -> dict[str, dict]:
     """``{column: {"n": non-null count, "values": {p: quantile}}}`` for every
-    column with at least one non-null value. NaN counts as missing."""
+    column with at least one non-null value. NaN counts as missing.
+
+    Columns with at most ``max_candidates`` values use Spark's exact
+    ``percentile`` in one pass; larger ones go through rank selection.
+    """
     if not columns:
         return {}
     vals = numeric_values(df, columns)
     counts, _ = non_null_counts(vals, columns)
-    ranks = {c: [k for p in probs for k in quantile_ranks(counts[c], p)]
-             for c in columns if counts[c]}
-    got = exact_ranks(vals, ranks, counts, **kwargs)
-    return {c: {"n": counts[c], "values": {p: interpolate(got[c], counts[c], p) for p in probs}}
-            for c in ranks}
+    small, large = _small_and_large(counts, max_candidates)
+    out = {}
+    if small:
+        got = _percentiles(vals, {c: F.col(c) for c in small}, probs)
+        out.update({c: {"n": counts[c], "values": got[c]} for c in small})
+    if large:
+        ranks = {c: [k for p in probs for k in quantile_ranks(counts[c], p)] for c in large}
+        got = exact_ranks(vals, ranks, counts, max_candidates=max_candidates, **kwargs)
+        out.update({c: {"n": counts[c],
+                        "values": {p: interpolate(got[c], counts[c], p) for p in probs}}
+                    for c in large})
+    return {c: out[c] for c in columns if c in out}
 
 
 def median_filled_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                            **kwargs) -> dict[str, dict]:
+                            max_candidates: int = MAX_CANDIDATES, **kwargs) -> dict[str, dict]:
     """Median of the non-null values and quantiles of the values after filling
-    nulls with that median, from one exact selection over the non-null values.
+    nulls with that median.
 
-    With m filled nulls, rank k of the filled values is the non-null value at
-    rank k if that is below the median, the non-null value at rank k - m if
-    that is above it, and the median otherwise.
+    Small columns take two ``percentile`` passes (median, then quantiles of
+    the filled values). Large columns need one exact selection over their
+    non-null values: with m filled nulls, rank k of the filled values is the
+    non-null value at rank k if that is below the median, the non-null value
+    at rank k - m if that is above it, and the median otherwise.
     """
     if not columns:
         return {}
     vals = numeric_values(df, columns)
     counts, total = non_null_counts(vals, columns)
+    small, large = _small_and_large(counts, max_candidates)
+    out = {}
+    if small:
+        medians = {c: v[0.5] for c, v in _percentiles(vals, {c: F.col(c) for c in small},
+                                                          [0.5]).items()}
+        filled = _percentiles(vals, {c: F.coalesce(F.col(c), F.lit(medians[c])) for c in small},
+                              probs)
+        out.update({c: {"n": counts[c], "median": medians[c], "values": filled[c]}
+                    for c in small})
+    if large:
+        out.update(_large_median_filled(vals, large, counts, total, probs,
+                                        max_candidates=max_candidates, **kwargs))
+    return {c: out[c] for c in columns if c in out}
+
+
+def _large_median_filled(vals: DataFrame, columns: list[str], counts: dict[str, int], total: int,
+                         probs: list[float], **kwargs) -> dict[str, dict]:
     ranks: dict[str, list[int]] = {}
     for c in columns:
-        n = counts[c]
-        if not n:
-            continue
-        m = total - n
+        n, m = counts[c], total - counts[c]
         wanted = quantile_ranks(n, 0.5)
         for p in probs:
             for k in quantile_ranks(total, p):
@@ -250,7 +291,7 @@ def median_filled_quantiles(df: DataFrame, columns: list[str], probs: list[float
         ranks[c] = wanted
     got = exact_ranks(vals, ranks, counts, **kwargs)
     out = {}
-    for c in ranks:
+    for c in columns:
         n, m = counts[c], total - counts[c]
         median = interpolate(got[c], n, 0.5)
 

@@ -20,9 +20,11 @@ def _clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return clean_table(read_table(spark, folder, name), ROLES)
 
 
-def fit_on_train(spark: SparkSession, folder: str, include_leak: bool = False) -> feat.FittedState:
+def fit_on_train(spark: SparkSession, folder: str, include_leak: bool = False,
+                 with_numeric: bool = True) -> feat.FittedState:
     """Fit numeric and categorical state on all cleaned flow_train rows."""
-    return feat.fit(_clean(spark, folder, "flow_train"), ROLES, include_leak=include_leak)
+    return feat.fit(_clean(spark, folder, "flow_train"), ROLES, include_leak=include_leak,
+                    with_numeric=with_numeric)
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,7 @@ def fold_rare_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """For each test row and categorical column, the indicator that is 1 (or null)."""
-    state = fit_on_train(spark, folder)
+    state = fit_on_train(spark, folder, with_numeric=False)
     test = _clean(spark, folder, "flow_test")
     stacked = F.stack(F.lit(len(state.categorical)), *[
         x for c in state.categorical for x in (F.lit(c), feat.one_hot_feature(state, c))])
@@ -107,7 +109,7 @@ def feature_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_level_report(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows per column whose level training never saw or pooled, and where they go."""
-    state = fit_on_train(spark, folder)
+    state = fit_on_train(spark, folder, with_numeric=False)
     test = _clean(spark, folder, "flow_test")
     test_levels = feat.level_counts(test, state.categorical).withColumnRenamed("n", "n_test")
     joined = test_levels.join(state.vocabulary.select("column_name", "level", "kept"),
