@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from leakguard.functions.hashing import seeded_uniform
+from leakguard.operators.running import descending_running_sums, fixed_width_bucket
 
 BASELINE_SALT = "baseline"
 THRESHOLD = 0.5
@@ -79,28 +79,25 @@ def with_rates(counts: DataFrame, groups: list[str]) -> DataFrame:
         F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), zero).alias("f1"))
 
 
-def average_precision(df: DataFrame, groups: list[str], label: str, score: str) -> DataFrame:
+def average_precision(df: DataFrame, groups: list[str], label: str, score: str,
+                      score_buckets: int = 4096) -> DataFrame:
     """Per group: n_scored, n_positive and average precision.
 
     Rows are first reduced to one row per (group, distinct score) with partial
-    aggregation; a running sum over those, by descending score, gives precision
-    at each step, and each step contributes its recall increment times that
-    precision. Rounded scores leave few distinct values per group.
+    aggregation. Each step contributes its recall increment times the
+    precision at that step, which needs running sums over descending scores;
+    scores (0 to 1) are cut into equal-width buckets so those running sums
+    only sort one bucket per task, and the sum over steps is an aggregate.
     """
     steps = df.groupBy(*groups, F.col(score).alias("__s")).agg(
         F.count(F.lit(1)).alias("__n"), F.count_if(F.col(label) == 1).alias("__pos"))
-    down = Window.partitionBy(*groups).orderBy(F.desc("__s")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    run = steps.select(
-        *groups, "__n", "__pos",
-        F.sum("__n").over(down).alias("__cum_n"),
-        F.sum("__pos").over(down).alias("__cum_pos"),
-        F.sum("__pos").over(whole).alias("__all_pos"))
-    contrib = F.try_divide(F.col("__pos").cast("double"), F.col("__all_pos")) * F.try_divide(
-        F.col("__cum_pos").cast("double"), F.col("__cum_n"))
-    return run.groupBy(*groups).agg(
-        F.sum("__n").cast("long").alias("n_scored"),
-        F.sum("__pos").cast("long").alias("n_positive"),
-        F.coalesce(F.sum(F.when(F.col("__all_pos") > 0, contrib)), F.lit(0.0))
-        .alias("average_precision"))
+    steps = steps.withColumn("__b", fixed_width_bucket(F.col("__s"), 0.0, 1.0, score_buckets))
+    run = descending_running_sums(steps, groups, "__b", "__s", ["__n", "__pos"])
+    totals = steps.groupBy(*groups).agg(F.sum("__n").cast("long").alias("n_scored"),
+                                        F.sum("__pos").cast("long").alias("n_positive"))
+    contrib = F.col("__pos").cast("double") * F.col("__pos_from").cast("double") / F.col("__n_from")
+    sums = run.groupBy(*groups).agg(F.sum(contrib).alias("__sum"))
+    return totals.join(sums, groups).select(
+        *groups, "n_scored", "n_positive",
+        F.when(F.col("n_positive") > 0, F.col("__sum") / F.col("n_positive"))
+        .otherwise(F.lit(0.0)).alias("average_precision"))

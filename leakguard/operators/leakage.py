@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
+from pyspark.ml.feature import Bucketizer
+
 from leakguard.functions.nulls import is_floating
+from leakguard.operators.running import descending_running_sums
 
 
 def at_least(df: DataFrame, column: str, threshold) -> Column:
@@ -97,33 +100,48 @@ def top_values_by_class(df: DataFrame, column: str, target: str, k: int = 4) ->
             .select(F.col("label").cast("int").alias("label"), "rank", "value", "n"))
 
 
-def best_single_thresholds(df: DataFrame, columns: list[str], target: str) -> DataFrame:
+def best_single_thresholds(df: DataFrame, columns: list[str], target: str,
+                           buckets: int = 1024) -> DataFrame:
     """For each column, the threshold among its distinct values whose rule
     ``value >= t`` predicts the label best (ties: the smallest threshold).
 
-    Rows are first reduced to (column, value) -> (positives, negatives), which
-    combines partially; a running sum over the distinct values, descending,
-    then gives every candidate's correct count in one pass.
+    Correct predictions at t are the positives at or above t plus the
+    negatives below t (missing values predict 0). Rows are reduced to
+    (column, value) -> (positives, negatives) with partial aggregation; each
+    value gets a quantile bucket of its column (Spark's Bucketizer, splits
+    from a sketch), so the running sums over descending values only ever
+    sort one bucket in a task; the best candidate per column is a max
+    aggregate.
     """
+    vals = df.select(F.col(target).alias("y"), *[
+        F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns])
+    probs = [i / buckets for i in range(1, buckets)]
+    sketch = vals.agg(*[F.percentile_approx(c, probs, 10 * buckets).alias(f"s{i}")
+                        for i, c in enumerate(columns)]).collect()[0]
+    splits = []
+    for i in range(len(columns)):
+        inner = sorted(set(x for x in (sketch[f"s{i}"] or []) if x is not None))
+        splits.append([float("-inf"), *inner, float("inf")])
+    bucketed = Bucketizer(splitsArray=splits, inputCols=columns,
+                          outputCols=[f"__b{i}" for i in range(len(columns))],
+                          handleInvalid="keep").transform(vals)
     stacked = F.stack(F.lit(len(columns)), *[
-        x for c in columns for x in (F.lit(c), F.col(c).cast("double"))])
-    long = df.select(F.col(target).alias("y"), stacked.alias("column_name", "value"))
-    long = long.withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
-    per_value = (long.groupBy("column_name", "value")
+        x for i, c in enumerate(columns) for x in (F.lit(c), F.col(c), F.col(f"__b{i}"))])
+    long = bucketed.select("y", stacked.alias("column_name", "value", "bucket"))
+    per_value = (long.groupBy("column_name", "bucket", "value")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(F.col("y") == 1).alias("pos"),
                       F.count_if(F.col("y") == 0).alias("neg")))
-    whole = Window.partitionBy("column_name")
-    down = Window.partitionBy("column_name").orderBy(F.desc_nulls_last("value")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    scored = per_value.select(
-        "column_name", "value",
-        F.sum("rows").over(whole).alias("n_all"),
-        (F.sum("pos").over(down) + F.sum("neg").over(whole) - F.sum("neg").over(down))
-        .alias("correct")).where(F.col("value").isNotNull())
-    best = Window.partitionBy("column_name").orderBy(F.desc("correct"), F.asc("value"))
-    return (scored.withColumn("__r", F.row_number().over(best)).where(F.col("__r") == 1)
-            .select("column_name", F.col("value").alias("best_threshold"),
-                    F.try_divide(F.col("correct"), F.col("n_all")).cast("double").alias("accuracy")))
-
-
+    totals = per_value.groupBy("column_name").agg(F.sum("rows").alias("n_all"),
+                                                  F.sum("neg").alias("neg_all"))
+    candidates = per_value.where(F.col("value").isNotNull())
+    running = descending_running_sums(candidates, ["column_name"], "bucket", "value",
+                                      ["pos", "neg"])
+    scored = running.join(totals, "column_name").select(
+        "column_name", "value", "n_all",
+        (F.col("pos_from") + F.col("neg_all") - F.col("neg_from")).alias("correct"))
+    best = scored.groupBy("column_name", "n_all").agg(
+        F.max(F.struct(F.col("correct"), (-F.col("value")).alias("neg_value"))).alias("b"))
+    return best.select("column_name", (-F.col("b.neg_value")).alias("best_threshold"),
+                       F.try_divide(F.col("b.correct"), F.col("n_all")).cast("double")
+                       .alias("accuracy"))

@@ -73,13 +73,9 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Test categories as sorted-vocabulary codes, -1 for levels unseen in training."""
-    train = _clean(spark, folder, "flow_train")
-    cats = ROLES.categoricals(train.columns)
-    vocab = feat.fit_vocabulary(train, cats)
-    kept, pooled, size = feat.summarize_vocabulary(vocab, cats)
-    state = feat.FittedState([], cats, vocab, kept, pooled, size, False)
+    state = fit_on_train(spark, folder, with_numeric=False)
     test = _clean(spark, folder, "flow_test")
-    return feat.ordinal_codes(test.select(ROLES.id, *cats), state, [ROLES.id])
+    return feat.ordinal_codes(test.select(ROLES.id, *state.categorical), state, [ROLES.id])
 
 
 def linear_features(spark: SparkSession, folder: str) -> DataFrame:
