@@ -33,6 +33,7 @@ class PreparedSplits:
     rows_kept: int
     seed: int
     val_fraction: float
+    deduped: DataFrame | None = None   # de-duplicated train rows with a ``__twin`` flag
 
 
 def mark_twins(left: DataFrame, right: DataFrame, key: list[str], flag: str) -> DataFrame:
@@ -79,4 +80,5 @@ def prepare_splits(train_raw: DataFrame, test_raw: DataFrame, roles: Roles,
         rows_kept=funnel["n"] - funnel["twins"],
         seed=seed,
         val_fraction=val_fraction,
+        deduped=flagged,
     )

@@ -185,3 +185,27 @@ def train_val_overlap(spark: SparkSession, folder: str) -> DataFrame:
     test_keys = test_keys.select(*[F.col(c).alias(n) for c, n in zip(predictors, names)])
     shared = tv.join(test_keys, null_safe_equal(tv, test_keys, predictors, names), "left_semi")
     return combine_single_rows(both, shared.agg(F.count(F.lit(1)).alias("n_test_shared")))
+
+
+def split_funnel_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The row funnel of prepare_splits per label: raw rows, duplicates and
+    test twins removed, rows kept and how they fall into train and val, to
+    show whether cleaning the training set shifts its class balance."""
+    train_raw = _train(spark, folder)
+    prep = prepare_op(train_raw, _test(spark, folder), ROLES, DEFAULT_SEED, DEFAULT_VAL_FRACTION)
+    label = ROLES.target
+    raw = train_raw.groupBy(label).agg(F.count(F.lit(1)).alias("raw_rows"))
+    dd = prep.deduped.groupBy(label).agg(F.count(F.lit(1)).alias("deduped"),
+                                         F.count_if(F.col("__twin")).alias("twins_removed"))
+    sp = prep.frame.where(F.col("split").isin("train", "val")).groupBy(label).agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "val").alias("val_rows"))
+    out = raw.join(dd, label, "full").join(sp, label, "full")
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return out.select(
+        F.col(label).cast("int").alias("label"), z("raw_rows").alias("raw_rows"),
+        (z("raw_rows") - z("deduped")).alias("duplicates_removed"),
+        z("twins_removed").alias("twins_removed"),
+        (z("deduped") - z("twins_removed")).alias("rows_kept"),
+        z("train_rows").alias("train_rows"), z("val_rows").alias("val_rows"))

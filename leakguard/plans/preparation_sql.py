@@ -116,4 +116,20 @@ SELECT (SELECT count(*) FROM both_) AS n_tuples,
        (SELECT count(*) FROM tv SEMI JOIN tkeys ON tv.k = tkeys.k) AS n_test_shared
 """
 
+SPLIT_FUNNEL_BY_LABEL_SQL = f"""
+WITH {PREPARED_CTE},
+raw AS (SELECT label, count(*) AS raw_rows FROM flow_train GROUP BY label),
+d AS (SELECT label, count(*) AS deduped FROM dd GROUP BY label),
+k AS (SELECT label, count(*) AS kept FROM kept GROUP BY label),
+s AS (SELECT label, count(*) FILTER (WHERE split = 'train') AS train_rows,
+             count(*) FILTER (WHERE split = 'val') AS val_rows FROM prepared
+      WHERE split IN ('train', 'val') GROUP BY label)
+SELECT CAST(raw.label AS INTEGER) AS label, raw.raw_rows,
+       raw.raw_rows - coalesce(d.deduped, 0) AS duplicates_removed,
+       coalesce(d.deduped, 0) - coalesce(k.kept, 0) AS twins_removed,
+       coalesce(k.kept, 0) AS rows_kept, coalesce(s.train_rows, 0) AS train_rows,
+       coalesce(s.val_rows, 0) AS val_rows
+FROM raw LEFT JOIN d USING (label) LEFT JOIN k USING (label) LEFT JOIN s USING (label)
+"""
+
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["EDGE"]

@@ -21,6 +21,7 @@ CASES = [
     (P.split_balance, S.SPLIT_BALANCE_SQL),
     (P.split_manifest, S.SPLIT_MANIFEST_SQL),
     (P.train_val_overlap, S.TRAIN_VAL_OVERLAP_SQL),
+    (P.split_funnel_by_label, S.SPLIT_FUNNEL_BY_LABEL_SQL),
 ]
 
 
