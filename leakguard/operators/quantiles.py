@@ -214,6 +214,22 @@ def _small_and_large(counts: dict[str, int], max_candidates: int) -> tuple[list,
     return small, large
 
 
+def _counts_and_medians(vals: DataFrame, columns: list[str], max_candidates: int
+                        ) -> tuple[dict[str, int], int, dict[str, float]]:
+    """Non-null counts, row count and, when the table is small enough for
+    every column to take the direct path, the medians from the same pass."""
+    total = vals.count()
+    if total > max_candidates:
+        counts, total = non_null_counts(vals, columns)
+        return counts, total, {}
+    row = vals.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
+                   *[F.percentile(c, [0.5]).alias(f"p{i}") for i, c in enumerate(columns)]
+                   ).collect()[0]
+    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
+    medians = {c: row[f"p{i}"][0] for i, c in enumerate(columns) if counts[c]}
+    return counts, total, medians
+
+
 def _percentiles(vals: DataFrame, exprs: dict[str, Column], probs: list[float]) -> dict:
     """Spark's exact ``percentile`` for columns known to hold few values: its
     per-task state is a map of distinct values, bounded by the caller."""
@@ -263,12 +279,13 @@ def median_filled_quantiles(df: DataFrame, columns: list[str], probs: list[float
     if not columns:
         return {}
     vals = numeric_values(df, columns)
-    counts, total = non_null_counts(vals, columns)
+    counts, total, medians = _counts_and_medians(vals, columns, max_candidates)
     small, large = _small_and_large(counts, max_candidates)
     out = {}
     if small:
-        medians = {c: v[0.5] for c, v in _percentiles(vals, {c: F.col(c) for c in small},
-                                                          [0.5]).items()}
+        if not medians:
+            medians = {c: v[0.5] for c, v in _percentiles(vals, {c: F.col(c) for c in small},
+                                                              [0.5]).items()}
         filled = _percentiles(vals, {c: F.coalesce(F.col(c), F.lit(medians[c])) for c in small},
                               probs)
         out.update({c: {"n": counts[c], "median": medians[c], "values": filled[c]}
