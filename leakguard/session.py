@@ -34,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "leakguard",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming de-duplication keeps every seen key: hold state in RocksDB
+        # on local disk (checkpointed to the query's checkpoint location), not
+        # on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
