@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leakguard.functions.hashing import seeded_uniform
 from leakguard.operators.running import descending_running_sums, fixed_width_bucket
+from leakguard.session import materialize
 
 BASELINE_SALT = "baseline"
 THRESHOLD = 0.5
@@ -91,7 +92,9 @@ def average_precision(df: DataFrame, groups: list[str], label: str, score: str,
     """
     steps = df.groupBy(*groups, F.col(score).alias("__s")).agg(
         F.count(F.lit(1)).alias("__n"), F.count_if(F.col(label) == 1).alias("__pos"))
-    steps = steps.withColumn("__b", fixed_width_bucket(F.col("__s"), 0.0, 1.0, score_buckets))
+    # One row per distinct score; reused three times, so computed once.
+    steps = materialize(steps.withColumn(
+        "__b", fixed_width_bucket(F.col("__s"), 0.0, 1.0, score_buckets)))
     run = descending_running_sums(steps, groups, "__b", "__s", ["__n", "__pos"])
     totals = steps.groupBy(*groups).agg(F.sum("__n").cast("long").alias("n_scored"),
                                         F.sum("__pos").cast("long").alias("n_positive"))

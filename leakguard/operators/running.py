@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Per-group bucket tables up to this many rows are broadcast to the values.
-BROADCAST_BUCKET_ROWS = 1_000_000
-
-
 def descending_running_sums(df: DataFrame, groups: list[str], bucket: str, value: str,
                             metrics: list[str]) -> DataFrame:
     """``df`` plus ``<m>_from`` for each metric: the sum of that metric over
@@ -27,9 +23,8 @@ def descending_running_sums(df: DataFrame, groups: list[str], bucket: str, value
         Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, bucket, *[
         F.coalesce(F.sum(f"__t_{m}").over(above), F.lit(0)).alias(f"__o_{m}") for m in metrics])
-    n_buckets = offsets.count()
-    if n_buckets <= BROADCAST_BUCKET_ROWS:
-        offsets = F.broadcast(offsets)
+    # One row per group and bucket: adaptive execution broadcasts it when its
+    # measured size is small and shuffles it otherwise.
     joined = df.join(offsets, [*groups, bucket])
     within = Window.partitionBy(*groups, bucket).orderBy(F.desc(value)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
