@@ -35,12 +35,12 @@ def prepare_job(spark: SparkSession, train: DataFrame, test: DataFrame, out: str
     """Write ``<out>/splits`` (partitioned by split), ``<out>/split_manifest``
     and ``<out>/split_balance``. Test rows are written unfiltered."""
     prep = prepare_splits(train, test, roles, seed, val_fraction)
-    prep.frame.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
+    prep.frame.write.partitionBy("split").parquet(f"{out}/splits")
     written = spark.read.parquet(f"{out}/splits")
     prep.frame = written.select(*prep.frame.columns)
     manifest = manifest_of(prep, train, test, flag_col)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out}/split_manifest")
-    split_balance_of(written).coalesce(1).write.mode("overwrite").json(f"{out}/split_balance")
+    manifest.coalesce(1).write.json(f"{out}/split_manifest")
+    split_balance_of(written).coalesce(1).write.json(f"{out}/split_balance")
     return manifest.collect()[0].asDict()
 
 
@@ -67,9 +67,9 @@ def features_job(spark: SparkSession, splits: str, out: str, roles: Roles = FLOW
     validation = checks[0]
     for c in checks[1:]:
         validation = validation.unionByName(c)
-    validation.coalesce(1).write.mode("overwrite").json(f"{out}/validation")
+    validation.coalesce(1).write.json(f"{out}/validation")
     spark.createDataFrame(listing, "variant string, position int, feature string").coalesce(1) \
-        .write.mode("overwrite").json(f"{out}/feature_lists")
+        .write.json(f"{out}/feature_lists")
     failed = spark.read.json(f"{out}/validation").where(~F.col("passed")).count()
     if failed:
         raise ValueError(f"{failed} transformed split(s) failed validation; see {out}/validation")
@@ -90,5 +90,5 @@ def baselines_job(spark: SparkSession, splits: str, out: str, roles: Roles = FLO
     preds = (most.withColumn("strategy", F.lit("most_frequent"))
              .unionByName(prior.withColumn("strategy", F.lit("stratified"))))
     report = report_of(preds)
-    report.coalesce(1).write.mode("overwrite").parquet(out)
+    report.coalesce(1).write.parquet(out)
     return [r.asDict() for r in spark.read.parquet(out).collect()]

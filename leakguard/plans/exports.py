@@ -63,11 +63,11 @@ def ingest_exports_job(spark: SparkSession, lines: DataFrame, manifest: DataFram
     manifest, exports whose verification fails are not read at all."""
     if manifest is not None:
         verdicts = ex.verify_deliveries(lines, manifest)
-        verdicts.write.mode("overwrite").parquet(f"{out}/verification")
+        verdicts.write.parquet(f"{out}/verification")
         lines = ex.passed_exports(lines, spark.read.parquet(f"{out}/verification"))
     accepted, rejected = ex.ingest_lines(lines, FLOW_SCHEMA)
-    accepted.write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/flows")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    accepted.write.partitionBy("file_name").parquet(f"{out}/flows")
+    rejected.write.parquet(f"{out}/quarantine")
     written = spark.read.parquet(f"{out}/flows").count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     return {"accepted": written, "quarantined": quarantined}
@@ -80,6 +80,6 @@ def featurize_exports_job(spark: SparkSession, lines: DataFrame, state_path: str
     accepted, _ = ex.ingest_lines(lines, FLOW_SCHEMA)
     rows = clean_table(accepted.drop("landed_at"), ROLES)
     features = apply_state_from(spark, state_path, rows, ["file_name", "line_no"])
-    features.write.mode("overwrite").partitionBy("file_name").parquet(out)
+    features.write.partitionBy("file_name").parquet(out)
 
 

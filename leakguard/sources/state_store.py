@@ -49,15 +49,15 @@ class StateVersionError(RuntimeError):
 
 def save_state(state: FittedState, path: str, variant: str, seed: int | None,
                feature_names: list[str]) -> None:
-    """Write the state tables below ``path`` (overwriting a previous save there)."""
+    """Write the state tables below ``path``, which must not exist yet."""
     spark = state.vocabulary.sparkSession
     numeric = [(p.column, i, p.median, p.q25, p.q75, p.scale) for i, p in enumerate(state.numeric)]
-    spark.createDataFrame(numeric, _NUMERIC_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(numeric, _NUMERIC_SCHEMA).coalesce(1).write.parquet(
         f"{path}/numeric_state")
-    state.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    state.vocabulary.write.parquet(f"{path}/vocabulary")
     meta = [(FORMAT_VERSION, spark.version, variant, state.include_leak, seed,
              list(state.categorical), list(state.leak_columns), list(feature_names))]
-    spark.createDataFrame(meta, _META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(meta, _META_SCHEMA).coalesce(1).write.parquet(
         f"{path}/meta")
 
 

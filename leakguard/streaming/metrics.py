@@ -16,7 +16,9 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
     Rows join the fixed test labels (stream-static), repeated (model,
     flow_id) rows are dropped with streaming de-duplication state, and the
     counts are a streaming aggregation whose complete result (one row per
-    model) replaces the sink after every micro-batch.
+    model) is written after every micro-batch into its own ``batch_id=<n>``
+    folder; a replayed batch finds its folder written and leaves it. The
+    current metrics are those of the latest batch.
     """
     scored = scores.join(labels, "flow_id").dropDuplicates(["model", "flow_id"])
     pred = ev.hard_prediction(F.col("score"))
@@ -27,7 +29,7 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
         F.count(F.lit(1)).alias("__all"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("ignore").parquet(f"{sink}/batch_id={batch_id:012d}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -35,4 +37,6 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
 
 
 def current_metrics(spark: SparkSession, sink: str) -> DataFrame:
-    return ev.with_rates(spark.read.parquet(sink), ["model"])
+    batches = spark.read.parquet(sink)
+    latest = batches.agg(F.max("batch_id")).collect()[0][0]
+    return ev.with_rates(batches.where(F.col("batch_id") == latest).drop("batch_id"), ["model"])
