@@ -66,3 +66,17 @@ def test_read_flow_csv_with_bom_crlf_blank_line_and_null_tokens(spark):
     assert r["id"] == 7 and r["dur"] is None and r["rate"] is None and r["is_ftp_login"] is None
     assert r["ct_ftp_cmd"] == " " and r["ct_flw_http_mthd"] is None and r["proto"] == " TCP"
     assert [x["reason"] for x in rejected.collect()] == ["bad_value:id"]
+
+
+def test_ingest_job_reads_only_verified_exports(spark):
+    path = folder("sf0.1")
+    lines = read_table(spark, path, "export_lines")
+    manifest = read_table(spark, path, "export_manifest")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    summary = jobs.ingest_exports_job(spark, lines, manifest, out)
+    ok = {r["file_name"] for r in spark.read.parquet(f"{out}/verification").collect() if r["ok"]}
+    written = {r["file_name"] for r in spark.read.parquet(f"{out}/flows").select("file_name").distinct().collect()}
+    assert written and written <= ok
+    assert summary["accepted"] == spark.read.parquet(f"{out}/flows").count()
+    reasons = {r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert reasons and all(r == "field_count" or r.startswith("bad_") for r in reasons)
