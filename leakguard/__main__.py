@@ -12,6 +12,8 @@ from leakguard.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="leakguard")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
+    parser.add_argument("--checkpoint-dir", default=None,
+                        help="shared checkpoint folder, used only when spark.checkpoint.dir is unset")
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("prepare", help="raw train/test Parquet -> splits and manifest")
     p.add_argument("--train", required=True)
@@ -29,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     if args.job == "prepare":
         result = jobs.prepare_job(spark, spark.read.parquet(args.train),
                                   spark.read.parquet(args.test), args.out)
