@@ -80,3 +80,15 @@ def test_ingest_job_reads_only_verified_exports(spark):
     assert summary["accepted"] == spark.read.parquet(f"{out}/flows").count()
     reasons = {r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert reasons and all(r == "field_count" or r.startswith("bad_") for r in reasons)
+
+
+def test_featurize_exports_job_uses_saved_state(spark):
+    from leakguard.plans import exports
+    path = folder("sf0.001")
+    state = features.fit_on_train(spark, path)
+    root = tempfile.mkdtemp(prefix="featurize-")
+    save_state(state, f"{root}/state", "linear", 42, state.linear_names())
+    exports.featurize_exports_job(spark, read_table(spark, path, "export_lines"),
+                                  f"{root}/state", f"{root}/features")
+    written = spark.read.parquet(f"{root}/features").select("file_name", "line_no", "feature", "value")
+    assert_same_rows(written.toPandas(), exports.featurize_new_exports(spark, path).toPandas())
