@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,19 @@ def build_session(master: str | None = None, app_name: str = "leakguard",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder, setting ``fallback`` only when none is set."""
+    """Return the shared checkpoint folder, setting ``fallback`` only when none is set.
+
+    A session in local mode runs every task on this machine, so its own disk
+    is shared storage; there a fresh folder is made when nothing is set. On a
+    cluster an unset folder is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or fallback
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="leakguard-checkpoints-")
     if not configured:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
