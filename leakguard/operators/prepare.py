@@ -61,11 +61,15 @@ def prepare_splits(train_raw: DataFrame, test_raw: DataFrame, roles: Roles,
     key = roles.dedup_key(columns)
     predictors = roles.predictors(columns)
 
-    deduped = dedup_keep_first(train, key, roles.id, count_col=None)
+    # Group sizes ride along with the de-duplication, so the raw row count
+    # comes from the same pass instead of another scan of the training table.
+    deduped = dedup_keep_first(train, key, roles.id, count_col="__copies")
     flagged = materialize(mark_twins(deduped, test, predictors, "__twin"))
     funnel = flagged.agg(F.count(F.lit(1)).alias("n"),
+                         F.coalesce(F.sum("__copies"), F.lit(0)).alias("raw"),
                          F.count_if(F.col("__twin")).alias("twins")).collect()[0]
-    raw_rows = train_raw.count()
+    raw_rows = funnel["raw"]
+    flagged = flagged.drop("__copies")
     kept = flagged.where(~F.col("__twin")).drop("__twin")
 
     split = assign_stratified_split(kept, roles.id, roles.target, seed, val_fraction)
