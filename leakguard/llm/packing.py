@@ -13,27 +13,77 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from leakguard.llm.text_batches import Chunk, chunks
+from leakguard.llm.text_batches import LOWER, Chunk, chunks
 from leakguard.sources.tables import read_table
 
 WINDOW_TOKENS = 4096
 END_ID = 2
 #: Windows balanced together; a task holds this many at a time.
-BATCH_WINDOWS = 256
-CACHED_WORDS = 300_000
+BATCH_WINDOWS = 128
+#: Words whose ids a Python worker remembers before it starts afresh.
+CACHED_WORDS = 1_000_000
 
+ASCII_LETTERS, MARKS = np.zeros(256, bool), np.zeros(256, bool)
+ASCII_LETTERS[0x61:0x7B] = True
+MARKS[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs one task per core already
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path), {}
+
+class _Vocabulary(dict):
+    """Word numbers with the ids of each word; new words are numbered as they are looked up."""
+
+    def __init__(self, tokenizer: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs one task per core already
+        from tokenizers import Tokenizer
+        self.model, self.fresh = Tokenizer.from_file(tokenizer), []
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.fresh.append(word)
+        return number
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self.sizes, self.ids = self.sizes[:0], self.ids[:0]
+        out = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        new = [e.ids for e in self.model.encode_batch_fast([w.decode() for w in self.fresh],
+                                                           add_special_tokens=False)]
+        self.sizes = np.append(self.sizes, np.fromiter(map(len, new), np.int64, len(new)))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32))
+        self.fresh = []
+        return out
+
+
+_vocabulary = lru_cache(maxsize=2)(_Vocabulary)
+
+
+def _parted(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The chunk in lower case with a space wherever a letter meets a mark, and its offsets.
+
+    The tokenizer parts words there too, except at apostrophes and in special tokens such as
+    ``<|name|>``, which stay whole.
+    """
+    data = LOWER[chunk.data]
+    letter, mark = ASCII_LETTERS[data], MARKS[data]
+    gap = np.zeros(len(data), np.int64)   # a space goes before these bytes
+    gap[1:] = (letter[1:] & mark[:-1]) | (mark[1:] & letter[:-1])
+    special = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    for row in np.unique(np.searchsorted(chunk.offsets, special, "right") - 1):
+        gap[chunk.offsets[row]:chunk.offsets[row + 1]] = 0
+        data[chunk.offsets[row]:chunk.offsets[row + 1]] = chunk.data[chunk.offsets[row]:chunk.offsets[row + 1]]
+    moved = np.cumsum(gap)
+    out = np.full(len(data) + (int(moved[-1]) if len(data) else 0), 32, np.uint8)
+    out[np.arange(len(data)) + moved] = data
+    return out, chunk.offsets + np.concatenate([[0], moved])[chunk.offsets]
 
 
 def token_ids(chunk: Chunk, tokenizer: str) -> list[np.ndarray]:
@@ -42,26 +92,15 @@ def token_ids(chunk: Chunk, tokenizer: str) -> list[np.ndarray]:
     The tokenizer drops white space and never joins across it, so each run without white space
     is encoded once and looked up after that.
     """
-    model, known = _tokenizer(tokenizer)
-    texts = [chunk.text(i).split() for i in range(len(chunk))]
-    distinct = list(dict.fromkeys(w for words in texts for w in words))
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    fresh = [w for w in distinct if w not in known]
-    encoded = model.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-    known.update((w, e.ids) for w, e in zip(fresh, encoded))
-
-    ids = [known[w] for w in distinct]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((x for own in ids for x in own), np.uint32, sizes.sum())
-    begins, number = np.cumsum(sizes) - sizes, {w: i for i, w in enumerate(distinct)}
-    out = []
-    for words in texts:
-        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        n = sizes[at]
-        place = np.repeat(begins[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        out.append(np.append(flat[place], np.uint32(END_ID)))
-    return out
+    known = _vocabulary(tokenizer)
+    data, offsets = _parted(chunk)
+    texts = [data[a:b].tobytes().split() for a, b in zip(offsets[:-1], offsets[1:])]
+    numbers = known.numbers(list(chain.from_iterable(texts)))
+    n = known.sizes[numbers]
+    begins = np.cumsum(known.sizes) - known.sizes
+    ids = known.ids[np.repeat(begins[numbers] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+    ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum([0, *map(len, texts)])]
+    return [np.append(ids[a:b], np.uint32(END_ID)) for a, b in zip(ends[:-1], ends[1:])]
 
 
 def balance(sizes: list[int], windows: int) -> np.ndarray:
@@ -103,9 +142,10 @@ def assign_windows(sizes: list[int], capacity: int) -> np.ndarray:
     windows = max(1, -(-sum(sizes) // capacity))
     while True:
         chosen = balance(sizes, windows)
-        if np.bincount(chosen, sizes).max() <= capacity:
+        fullest = int(np.bincount(chosen, sizes).max())
+        if fullest <= capacity:
             return chosen
-        windows += 1
+        windows = max(windows + 1, windows * fullest // capacity)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = WINDOW_TOKENS,
