@@ -7,7 +7,6 @@ gives most rules no weight. The rest become one Spark column expression.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leakguard.llm.storage import stored
 from leakguard.llm.text_batches import LOWER, SPACES, chunks, mix, row_of, span_hashes, spans
+from leakguard.llm.tree_rules import holds, paths_of
 from leakguard.sources.tables import read_table
 
 #: Labelled documents that the rules are fitted on, at most; picked by a hash of their id.
@@ -66,24 +66,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         _statistics, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS))
 
 
-def rules_of(forest: str) -> list[tuple[tuple[int, str, float], ...]]:
-    """Distinct rules (tuples of feature number, comparison, bound) in a forest's printed trees."""
-    rules, path = {}, []
-    for line in forest.splitlines():
-        if found := re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line):
-            path = [(depth, c) for depth, c in path if depth < len(found[1])]
-            path.append((len(found[1]), (int(found[2]), found[3], float(found[4]))))
-            rules[tuple(c for _, c in path)] = None
-    return list(rules)
-
-
-def rule_column(rule: tuple[tuple[int, str, float], ...]) -> Column:
+def rule_column(rule: tuple) -> Column:
     """1.0 where all conditions of the rule hold, else 0.0."""
-    holds = F.lit(True)
-    for feature, comparison, bound in rule:
-        value = F.col(STATISTICS[feature])
-        holds = holds & (value <= bound if comparison == "<=" else value > bound)
-    return F.when(holds, 1.0).otherwise(0.0)
+    return F.when(holds(rule, lambda i: F.col(STATISTICS[i])), 1.0).otherwise(0.0)
 
 
 def fit_score(labelled: DataFrame) -> Column:
@@ -99,7 +84,7 @@ def fit_score(labelled: DataFrame) -> Column:
         return F.lit(0.0 if seen == {0.0} else 1.0)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=1).fit(
         sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
-    rules = rules_of(forest.toDebugString)
+    rules = list(dict.fromkeys(p.conditions for p in paths_of(forest.toDebugString) if p.conditions))
     weights = LogisticRegression(elasticNetParam=1.0, regParam=LASSO, maxIter=60, standardization=False).fit(
         sample.select("label", array_to_vector(F.array(*map(rule_column, rules))).alias("features")))
     total = F.lit(float(weights.intercept))
