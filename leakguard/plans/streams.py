@@ -41,7 +41,7 @@ def stream_dedup_train(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream-dedup")
     _run(sf.dedup_stream(read_stream_table(spark, folder, "flow_train", 1), ROLES,
                          f"{root}/sink", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/sink").select(ROLES.id, ROLES.target)
+    return sf.deduplicated_rows(spark, f"{root}/sink", ROLES).select(ROLES.id, ROLES.target)
 
 
 def stream_ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_capture_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Flows per capture day and label from arriving exports, corrected on re-delivery."""
     root = scratch_path(spark, "stream-capture")
     _run(sx.ingest_stream(read_stream_table(spark, folder, "export_lines", 1),
-                          f"{root}/sink", f"{root}/checkpoint", with_capture_counts=True))
+                          f"{root}/sink", f"{root}/checkpoint"))
     return sx.capture_balance(spark, f"{root}/sink")
 
 

@@ -11,8 +11,6 @@ holds a whole file is the fingerprint, whose size is checked first.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +35,9 @@ def header_text(text: Column) -> Column:
 
 
 def capture_date(file_name: Column) -> Column:
-    """The date of the 8-digit yyyymmdd group in an export's name."""
-    return F.to_date(F.regexp_extract(file_name, r"([0-9]{8})", 1), "yyyyMMdd")
+    """The date of the 8-digit yyyymmdd group in an export's name, null without one."""
+    digits = F.regexp_extract(file_name, r"(?<![0-9])([0-9]{8})(?![0-9])", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
@@ -105,68 +104,76 @@ def _typed(value: Column, kind: T.DataType) -> Column:
     return F.when(value.rlike(pattern), value.try_cast(kind))
 
 
+def delivery_headers(lines: DataFrame, schema: T.StructType = FLOW_SCHEMA) -> DataFrame:
+    """One row per delivery: file_name, landed_at and header_ok, null where line 1 is missing."""
+    expected = ",".join(schema.fieldNames())
+    return lines.groupBy("file_name", "landed_at").agg(
+        F.max(F.when(F.col("line_no") == 1, header_text(F.col("text")) == expected)).alias("header_ok"))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType = FLOW_SCHEMA) -> DataFrame:
-    """Parse the data lines of the latest delivery of each file.
+    """Parse data lines, each on its own.
 
-    Returns all non-blank data lines with ``file_name, line_no, landed_at``,
-    the typed fields and ``reason``: null for an accepted line, otherwise why
-    it was rejected ('bad_header', 'field_count' or 'bad_value:<column>').
-    Null tokens are resolved once per line over the field array, then each
-    field is typed in a separate projection, which keeps the generated code
+    Returns all non-blank lines after the first with ``file_name, line_no, landed_at, text``,
+    the typed fields and ``reason``: null for a line that fits, otherwise why it does not
+    ('field_count' or 'bad_value:<column>'). Null tokens are resolved once per line over the field
+    array, then each field is typed in a separate projection, which keeps the generated code
     of each stage small.
     """
-    expected_header = ",".join(schema.fieldNames())
     names = schema.fieldNames()
-    latest = latest_deliveries(lines)
-    headers = latest.where(F.col("line_no") == 1).select(
-        "file_name", "landed_at", (header_text(F.col("text")) == F.lit(expected_header))
-        .alias("__header_ok"))
-    body = latest.where(F.col("line_no") > 1).withColumn("__body", without_line_end(F.col("text")))
+    body = lines.where(F.col("line_no") > 1).withColumn("__body", without_line_end(F.col("text")))
     body = body.where(F.col("__body") != "")
-    body = body.join(headers, ["file_name", "landed_at"], "left")
     tokens = F.array(*[F.lit(t) for t in NULL_TOKENS])
     fields = F.transform(F.split(F.col("__body"), ",", -1),
                          lambda x: F.when(~F.array_contains(tokens, x), x))
-    split = body.select("file_name", "line_no", "landed_at", "__header_ok",
-                        fields.alias("__f"), F.size(fields).alias("__n"))
+    line = ["file_name", "line_no", "landed_at", "text"]
+    split = body.select(*line, fields.alias("__f"), F.size(fields).alias("__n"))
     raw = [F.try_element_at(F.col("__f"), F.lit(i + 1)) for i in range(len(names))]
-    typed = split.select("file_name", "line_no", "landed_at", "__header_ok", "__n",
-                         *[r.alias(f"__raw{i}") for i, r in enumerate(raw)],
+    typed = split.select(*line, "__n", *[r.alias(f"__raw{i}") for i, r in enumerate(raw)],
                          *[_typed(r, f.dataType).cast(f.dataType).alias(f.name)
                            for r, f in zip(raw, schema.fields)])
     bad = F.array(*[F.col(f"__raw{i}").isNotNull() & F.col(f"`{n}`").isNull()
                     for i, n in enumerate(names)])
     first_bad = F.array_position(bad, True)
-    reason = (F.when(~F.coalesce(F.col("__header_ok"), F.lit(False)), F.lit("bad_header"))
-              .when(F.col("__n") != len(names), F.lit("field_count"))
+    reason = (F.when(F.col("__n") != len(names), F.lit("field_count"))
               .when(first_bad > 0, F.concat(F.lit("bad_value:"),
                                             F.element_at(F.array(*[F.lit(n) for n in names]),
                                                          first_bad.cast("int")))))
-    parsed = F.struct(F.col("file_name"), F.col("line_no"), F.col("landed_at"),
-                      *[F.col(f"`{n}`") for n in names], reason.alias("reason"))
+    parsed = F.struct(*[F.col(c) for c in line], *[F.col(f"`{n}`") for n in names],
+                      reason.alias("reason"))
     # One struct per line through a generator: filters on the parsed fields
     # then stay above it instead of being rewritten into the per-field
     # expressions, so each line is split and typed exactly once.
     return typed.select(F.inline(F.array(parsed)))
 
 
-def ingest_lines(lines: DataFrame, schema: T.StructType = FLOW_SCHEMA
-                 ) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, quarantined lines) of the latest deliveries.
+def accept_lines(parsed: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined lines) of the latest delivery of each file.
 
-    Accepted rows carry file_name, line_no, landed_at and the typed fields;
-    quarantined lines carry file_name, line_no, landed_at, reason and the text.
+    ``headers`` has one row per delivery; a file whose latest delivery has a wrong or no header
+    has no accepted row, whatever earlier deliveries held. Accepted rows carry file_name,
+    line_no, landed_at and the typed fields; quarantined lines carry file_name, line_no,
+    landed_at, reason ('bad_header' before any other) and the text.
     """
-    parsed = parse_lines(lines, schema)
-    accepted = parsed.where(F.col("reason").isNull()).drop("reason")
-    latest = latest_deliveries(lines)
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "landed_at", "reason")
-    rejected = rejected.join(latest.select("file_name", "landed_at", "line_no", "text"),
-                             ["file_name", "landed_at", "line_no"])
+    latest = headers.groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.max_by("header_ok", "landed_at").alias("header_ok"))
+    current = parsed.join(latest, ["file_name", "landed_at"])
+    header_ok = F.coalesce("header_ok", F.lit(False))
+    accepted = current.where(header_ok & F.col("reason").isNull()).select(
+        "file_name", "line_no", "landed_at",
+        *[c for c in parsed.columns if c not in ("file_name", "line_no", "landed_at", "text", "reason")])
+    rejected = current.where(~header_ok | F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "landed_at",
+        F.when(~header_ok, "bad_header").otherwise(F.col("reason")).alias("reason"), "text")
     return accepted, rejected
 
 
+def ingest_lines(lines: DataFrame, schema: T.StructType = FLOW_SCHEMA
+                 ) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined lines) of the latest deliveries, see ``accept_lines``."""
+    return accept_lines(parse_lines(lines, schema), delivery_headers(lines, schema))
+
+
 def quality_report(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per file: capture date, deliveries, first and last landing, and
     for the latest delivery its data, blank, accepted and rejected lines and
@@ -182,7 +189,9 @@ def quality_report(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     out = per_file.join(latest, "file_name", "left").join(acc, "file_name", "left")
     cap = capture_date(F.col("file_name"))
     last = F.col("last_landed_at").cast("timestamp_ntz")
-    lag = (F.unix_micros(F.to_timestamp(last)) - F.unix_micros(F.to_timestamp(cap))) / F.lit(3.6e9)
+    # clock readings, so that no time zone's summer time moves the lag
+    lag = (F.date_diff(last.cast("date"), cap) * 24 + F.hour(last) + F.minute(last) / 60
+           + F.extract(F.lit("SECOND"), last).cast("double") / 3600)
     return out.select(
         "file_name", cap.alias("capture_date"), "deliveries",
         F.col("first_landed_at").cast("timestamp_ntz").alias("first_landed_at"),
@@ -196,10 +205,10 @@ def quality_report(lines: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def passed_exports(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Lines of exports whose verdict is ok; later jobs read only these."""
-    ok = verdicts.where(F.col("ok")).select("file_name")
-    return lines.join(ok, "file_name", "left_semi")
-
+    """Lines of all exports but those that failed their check.
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    An export that nobody announced has no verdict and passes: its lines are still parsed and
+    quarantined one by one.
+    """
+    failed = verdicts.where(~F.col("ok")).select("file_name")
+    return lines.join(failed, "file_name", "left_anti")

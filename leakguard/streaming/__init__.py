@@ -1,9 +1,9 @@
 """Structured Streaming jobs: rows arrive in micro-batches and the sinks hold
 the same result a batch job gives on the whole input.
 
-Sinks that must replace rows (a re-delivered export, a smaller id for a
-duplicate group) are Parquet tables partitioned by a key; each micro-batch
-rewrites only the partitions it touches, so replaying a batch after a
-failure gives the same table. Streaming state (offsets, aggregation and
-de-duplication state) lives in the query's checkpoint location.
+Sinks only grow. Where a row replaces another (a re-delivered export, a
+smaller id for a duplicate group), both are kept and the reader of the sink
+resolves them, so replaying a batch after a failure changes nothing. Streaming
+state (offsets, aggregation and de-duplication state) lives in the query's
+checkpoint location.
 """

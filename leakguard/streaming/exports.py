@@ -5,64 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from leakguard.sources import exports as ex
 from leakguard.sources.flow_schema import FLOW_SCHEMA
-from leakguard.streaming.upsert import read_existing, replace_partitions
+from leakguard.streaming.batches import open_sink, read_batches, write_batch
 
 
 def ingest_stream(arriving_lines: DataFrame, root: str, checkpoint: str,
-                  with_capture_counts: bool = False,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``<root>/flows`` equal to the parsed rows of each export's latest delivery.
-
-    Each micro-batch touches only the exports it carries lines of. For those,
-    the raw lines of the latest delivery (``<root>/lines``, merged with what
-    was stored before, so a delivery split across batches is kept whole) are
-    stored again, re-parsed, and replace the export's partitions in
-    ``<root>/flows`` and ``<root>/quarantine``. An older delivery landing late
-    never replaces a newer one. With ``with_capture_counts`` the rows per
-    capture date and label of each export go to ``<root>/capture_counts``.
+    """Parse arriving lines once and keep them with the deliveries they came in.
+
+    Which delivery of a file counts is decided when the sink is read, so a delivery may be split
+    across batches, land late, or have no usable line at all.
     """
-    lines_path, flows_path = f"{root}/lines", f"{root}/flows"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = [r[0] for r in batch.select("file_name").distinct().collect()]
-        if not touched:
-            return
-        incoming = batch.select("file_name", "line_no", "text", "landed_at")
-        stored = read_existing(spark, lines_path, F.col("file_name").isin(touched))
-        if stored is not None:
-            incoming = incoming.unionByName(stored.select(*incoming.columns))
-        newest = Window.partitionBy("file_name")
-        current = (incoming.withColumn("__latest", F.max("landed_at").over(newest))
-                   .where(F.col("landed_at") == F.col("__latest")).drop("__latest")
-                   .dropDuplicates(["file_name", "landed_at", "line_no"]))
-        replace_partitions(current, lines_path, "file_name")
-        current = spark.read.parquet(lines_path).where(F.col("file_name").isin(touched))
-        accepted, rejected = ex.ingest_lines(current, FLOW_SCHEMA)
-        replace_partitions(accepted, flows_path, "file_name")
-        replace_partitions(rejected, f"{root}/quarantine", "file_name")
-        if with_capture_counts:
-            rows = spark.read.parquet(flows_path).where(F.col("file_name").isin(touched))
-            counts = rows.groupBy("file_name", ex.capture_date(F.col("file_name"))
-                                  .alias("capture_date"), "label").agg(
-                F.count(F.lit(1)).alias("n"))
-            replace_partitions(counts, f"{root}/capture_counts", "file_name")
-
-    writer = (arriving_lines.writeStream.foreachBatch(upsert)
+    spark = arriving_lines.sparkSession
+    lines = spark.createDataFrame([], arriving_lines.schema)
+    open_sink(spark, f"{root}/lines", ex.parse_lines(lines).schema)
+    open_sink(spark, f"{root}/deliveries", ex.delivery_headers(lines).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(ex.parse_lines(batch), f"{root}/lines", batch_id)
+        write_batch(ex.delivery_headers(batch), f"{root}/deliveries", batch_id)
+
+    writer = (arriving_lines.writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    parsed = read_batches(spark, f"{root}/lines").drop("batch_id")
+    headers = read_batches(spark, f"{root}/deliveries").groupBy("file_name", "landed_at").agg(
+        F.max("header_ok").alias("header_ok"))
+    return ex.accept_lines(parsed.dropDuplicates(["file_name", "landed_at", "line_no"]), headers)
+
+
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
-    flows = spark.read.parquet(f"{root}/flows")
-    return flows.select("file_name", "line_no", "landed_at",
-                        *[c for c in FLOW_SCHEMA.fieldNames()])
+    """Accepted rows of each file's latest delivery."""
+    return _ingested(spark, root)[0].select("file_name", "line_no", "landed_at", *FLOW_SCHEMA.fieldNames())
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each file's latest delivery that do not fit, with the reason."""
+    return _ingested(spark, root)[1]
 
 
 def capture_balance(spark: SparkSession, root: str) -> DataFrame:
-    counts = spark.read.parquet(f"{root}/capture_counts")
-    return counts.groupBy("capture_date", "label").agg(F.sum("n").cast("long").alias("n"))
+    """Accepted rows per capture date and label."""
+    return ingested_rows(spark, root).groupBy(
+        ex.capture_date(F.col("file_name")).alias("capture_date"), "label").agg(F.count("*").alias("n"))

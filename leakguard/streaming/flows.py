@@ -2,80 +2,54 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leakguard.functions.nulls import null_safe_equal
 from leakguard.operators.clean import clean_table
 from leakguard.operators.twins import remove_twins
 from leakguard.roles import Roles
-from leakguard.streaming.upsert import read_existing, replace_partitions
-
-# Hash buckets of the de-duplication sink; a micro-batch rewrites only the
-# buckets its changed groups fall into.
-DEDUP_BUCKETS = 64
+from leakguard.session import scratch_path
+from leakguard.streaming.batches import open_sink, read_batches, write_batch
 
 
 def twin_filter_stream(arriving: DataFrame, frozen_test: DataFrame, roles: Roles, sink: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append arriving training rows (id, label) whose predictors equal no
-    frozen test row's, null equal to null. Stateless per row: a stream-static
-    anti join against the distinct test keys, written by the exactly-once
-    file sink."""
+    frozen test row's, null equal to null. The test table is read once, for its
+    distinct keys; each micro-batch is anti-joined with those and written by the
+    exactly-once file sink."""
     train = clean_table(arriving, roles)
-    test = clean_table(frozen_test, roles)
-    kept = remove_twins(train, test, roles.predictors(train.columns)).select(roles.id, roles.target)
+    predictors = roles.predictors(train.columns)
+    spark = arriving.sparkSession
+    path = scratch_path(spark, "test-keys")
+    clean_table(frozen_test, roles).select(*predictors).distinct().write.parquet(path)
+    kept = remove_twins(train, spark.read.parquet(path), predictors).select(roles.id, roles.target)
     writer = (kept.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _bucket(key: list[str], buckets: int):
-    parts = []
-    for c in key:
-        parts.extend([F.col(c), F.col(c).isNull()])
-    return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
-
-
 def dedup_stream(arriving: DataFrame, roles: Roles, sink: str, checkpoint: str,
-                 buckets: int = DEDUP_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Keep one row per group of equal cleaned rows (all columns but the id),
     the one with the smallest id seen so far.
 
     A streaming aggregation keeps every group's smallest id in the state
     store and emits only the groups that changed in a micro-batch (update
-    mode). Each batch replaces those groups in the sink, which is partitioned
-    by a hash bucket of the group key; the bucket only spreads the rewrite,
-    rows are matched on the full key, null equal to null.
+    mode). These are appended to the sink; ``deduplicated_rows`` reads it.
     """
     clean = clean_table(arriving, roles)
-    key = roles.dedup_key(clean.columns)
-    groups = clean.groupBy(*key).agg(F.min(roles.id).alias(roles.id))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket(key, buckets))
-        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        existing = read_existing(batch.sparkSession, sink, F.col("bucket").isin(touched))
-        if existing is None:
-            rows = changed
-        else:
-            names = [f"{c}__new" for c in key]
-            probe = changed.select(*[F.col(c).alias(n) for c, n in zip(key, names)])
-            unchanged = existing.join(probe, null_safe_equal(existing, probe, key, names),
-                                      "left_anti")
-            rows = unchanged.unionByName(changed)
-        replace_partitions(rows.select(roles.id, *key, "bucket"), sink, "bucket")
-
-    writer = (groups.writeStream.outputMode("update").foreachBatch(upsert)
+    groups = clean.groupBy(*roles.dedup_key(clean.columns)).agg(F.min(roles.id).alias(roles.id))
+    open_sink(arriving.sparkSession, sink, groups.schema)
+    writer = (groups.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+def deduplicated_rows(spark: SparkSession, sink: str, roles: Roles) -> DataFrame:
+    """The kept row of every group: a later change of a group always has a smaller id."""
+    changes = read_batches(spark, sink)
+    key = [c for c in changes.columns if c not in (roles.id, "batch_id")]
+    return changes.groupBy(*key).agg(F.min(roles.id).alias(roles.id)).select(roles.id, *key)

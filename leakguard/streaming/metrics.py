@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leakguard.operators import evaluate as ev
+from leakguard.streaming.batches import open_sink, read_batches, write_batch
 
 
 def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkpoint: str,
@@ -16,9 +17,8 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
     Rows join the fixed test labels (stream-static), repeated (model,
     flow_id) rows are dropped with streaming de-duplication state, and the
     counts are a streaming aggregation whose complete result (one row per
-    model) is written after every micro-batch into its own ``batch_id=<n>``
-    folder; a replayed batch finds its folder written and leaves it. The
-    current metrics are those of the latest batch.
+    model) is written after every micro-batch. The current metrics are those
+    of the latest batch.
     """
     scored = scores.join(labels, "flow_id").dropDuplicates(["model", "flow_id"])
     pred = ev.hard_prediction(F.col("score"))
@@ -28,15 +28,14 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
         F.count_if((y == 0) & (pred == 0)).alias("tn"), F.count_if((y == 1) & (pred == 0)).alias("fn"),
         F.count(F.lit(1)).alias("__all"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{sink}/batch_id={batch_id:012d}")
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
+    open_sink(scores.sparkSession, sink, counts.schema)
+    writer = (counts.writeStream.outputMode("complete")
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def current_metrics(spark: SparkSession, sink: str) -> DataFrame:
-    batches = spark.read.parquet(sink)
+    batches = read_batches(spark, sink)
     latest = batches.agg(F.max("batch_id")).collect()[0][0]
     return ev.with_rates(batches.where(F.col("batch_id") == latest).drop("batch_id"), ["model"])

@@ -1,6 +1,7 @@
 """Streaming jobs: the sink equals the batch result after the whole input,
 over many micro-batches, out-of-order arrival and a restart."""
 
+import datetime
 import os
 import tempfile
 
@@ -18,6 +19,7 @@ from leakguard.sources.flow_schema import FLOW_SCHEMA
 from leakguard.sources.tables import read_table
 from leakguard.streaming import exports as sx
 from leakguard.streaming import flows as sf
+from leakguard.streaming import metrics as sm
 from tests.support import assert_same_rows, duck, folder
 
 CASES = [
@@ -66,7 +68,7 @@ def test_dedup_stream_over_many_batches_and_restart(spark):
     land_rest()
     # a new run resumes from the checkpoint: earlier files are neither lost nor repeated
     sf.dedup_stream(_stream(spark, landing, train.schema), R, sink, ckpt).awaitTermination()
-    got = spark.read.parquet(sink).select("id", "label")
+    got = sf.deduplicated_rows(spark, sink, R).select("id", "label")
     clean = clean_table(train, R)
     want = dedup_keep_first(clean, R.dedup_key(clean.columns), R.id).select("id", "label")
     assert sorted(got.collect()) == sorted(want.collect())
@@ -83,7 +85,7 @@ def test_smaller_id_arriving_later_replaces_kept_row(spark):
     q = sf.dedup_stream(_stream(spark, root, train.schema), R, os.path.join(work, "sink"),
                         os.path.join(work, "ckpt"))
     q.awaitTermination()
-    assert [r["id"] for r in spark.read.parquet(os.path.join(work, "sink")).collect()] == [-1]
+    assert [r["id"] for r in sf.deduplicated_rows(spark, os.path.join(work, "sink"), R).collect()] == [-1]
 
 
 def test_twin_filter_stream_over_many_batches(spark):
@@ -115,7 +117,7 @@ def test_ingest_stream_takes_latest_delivery_whatever_the_order(spark):
     older_late.write.parquet(os.path.join(root, "c"))     # lands last but is older
     work = tempfile.mkdtemp(prefix="ingest-")
     q = sx.ingest_stream(_stream(spark, root, lines.schema), os.path.join(work, "sink"),
-                         os.path.join(work, "ckpt"), with_capture_counts=True)
+                         os.path.join(work, "ckpt"))
     q.awaitTermination()
     got = sx.ingested_rows(spark, os.path.join(work, "sink")).drop("landed_at")
     everything = lines.unionByName(newer).unionByName(older_late)
@@ -127,3 +129,71 @@ def test_ingest_stream_takes_latest_delivery_whatever_the_order(spark):
         ex.capture_date(F.col("file_name")).alias("capture_date"), "label").count()
         .withColumnRenamed("count", "n").collect()}
     assert counts == expected
+
+
+def _delivery(day, lines):
+    """Lines of a made-up export delivered on a day of January."""
+    landed = datetime.datetime(2026, 1, day)
+    return [("flows_20260105.csv", i, line, landed) for i, line in enumerate(lines, 1)]
+
+
+def _flow_line(number):
+    """A made-up data line that only has an id and a label."""
+    return ",".join([str(number)] + [""] * 43 + ["1"]) + "\n"
+
+
+def _land(spark, root, name, rows):
+    schema = "file_name string, line_no long, text string, landed_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, name))
+    return spark.read.parquet(os.path.join(root, name)).schema
+
+
+def test_redelivery_with_a_wrong_header_removes_the_rows(spark):
+    root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+    sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+    # the first batch has no accepted row, the second repairs the export, the third breaks it again
+    schema = _land(spark, root, "a", _delivery(6, ["wrong\n", _flow_line(1)]))
+    sx.ingest_stream(_stream(spark, root, schema), sink, ckpt).awaitTermination()
+    assert sx.ingested_rows(spark, sink).count() == 0
+    _land(spark, root, "b", _delivery(7, [HEADER, _flow_line(1), _flow_line(2)]))
+    sx.ingest_stream(_stream(spark, root, schema), sink, ckpt).awaitTermination()
+    assert [tuple(r) for r in sx.capture_balance(spark, sink).collect()] == [(datetime.date(2026, 1, 5), 1, 2)]
+    _land(spark, root, "c", _delivery(8, ["wrong\n", _flow_line(3)]))
+    sx.ingest_stream(_stream(spark, root, schema), sink, ckpt).awaitTermination()
+    assert sx.ingested_rows(spark, sink).count() == 0
+    assert [(r["line_no"], r["reason"]) for r in sx.quarantined_lines(spark, sink).collect()] == [(2, "bad_header")]
+
+
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between the sink's write and the batch's commit does."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_streams_resume_after_a_stop_before_the_commit(spark):
+    scores = read_table(spark, folder("sf0.001"), "model_scores")
+    labels = read_table(spark, folder("sf0.001"), "flow_test").select(F.col("id").alias("flow_id"), "label")
+    train = read_table(spark, folder("sf0.001"), "flow_train")
+    lines = read_table(spark, folder("sf0.001"), "export_lines")
+    jobs = [
+        (scores, lambda s, sink, ckpt: sm.model_metrics_stream(s, labels, sink, ckpt),
+         lambda sink: sm.current_metrics(spark, sink)),
+        (train, lambda s, sink, ckpt: sf.dedup_stream(s, R, sink, ckpt),
+         lambda sink: sf.deduplicated_rows(spark, sink, R).select("id", "label")),
+        (lines, sx.ingest_stream, lambda sink: sx.ingested_rows(spark, sink).select("file_name", "line_no")),
+    ]
+    for table, run, read in jobs:
+        landing, land_rest = _landing(spark, table, 3, first=2)
+        work = tempfile.mkdtemp(prefix="resume-")
+        sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
+        run(_stream(spark, landing, table.schema), sink, ckpt).awaitTermination()
+        _forget_last_commit(ckpt)
+        land_rest()
+        run(_stream(spark, landing, table.schema), sink, ckpt).awaitTermination()
+        whole = tempfile.mkdtemp(prefix="whole-")
+        run(_stream(spark, landing, table.schema), os.path.join(whole, "sink"), os.path.join(whole, "ckpt")
+            ).awaitTermination()
+        assert sorted(read(sink).collect(), key=str) == sorted(read(os.path.join(whole, "sink")).collect(), key=str)
