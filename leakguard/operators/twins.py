@@ -66,3 +66,20 @@ def twin_label_pairs(left: DataFrame, right: DataFrame, key: list[str], label: s
     return (joined.groupBy(F.col(label).alias("train_label"),
                            F.col("__right_label").alias("test_label"))
             .agg(F.sum("__n").cast("long").alias("n_train_rows")))
+
+
+def twin_group_pairs(left: DataFrame, right: DataFrame, key: list[str],
+                     groups: dict[str, tuple[str, str]]) -> DataFrame:
+    """Left rows that have twins in ``right``, counted by the groups on both sides.
+
+    ``groups`` maps a column of both tables to its two output names. A left row whose twins lie in
+    several groups counts once in each; null is a group. Both sides are reduced to distinct keys
+    and groups before the join.
+    """
+    columns = list(groups)
+    counted = left.groupBy(*key, *columns).agg(F.count(F.lit(1)).alias("__n"))
+    others = right.select(*key, *[F.col(c).alias(groups[c][1]) for c in columns]).distinct()
+    others, names = _suffixed(others, key, "__r")
+    joined = counted.join(others, null_safe_equal(counted, others, key, names), "inner")
+    return (joined.groupBy(*[F.col(c).alias(groups[c][0]) for c in columns], *[groups[c][1] for c in columns])
+            .agg(F.sum("__n").cast("long").alias("n_train_rows")))

@@ -47,6 +47,15 @@ def confusion_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ev.confusion_metrics(scored, ["model"], "label", "prediction")
 
 
+def recall_by_attack_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the attacks of each family that each model detects among those it scored."""
+    families = read_table(spark, folder, "flow_test").select(F.col(ROLES.id).alias("flow_id"), "attack_cat")
+    attacks = scored_flows(spark, folder).where("label = 1").join(families, "flow_id")
+    found = attacks.groupBy("model", "attack_cat").agg(
+        F.count(F.lit(1)).alias("n_flows"), F.count_if(ev.hard_prediction(F.col("score")) == 1).alias("n_detected"))
+    return found.withColumn("recall", F.col("n_detected") / F.col("n_flows"))
+
+
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Step-wise average precision of each model's scores."""
     return ev.average_precision(scored_flows(spark, folder), ["model"], "label", "score")

@@ -123,6 +123,14 @@ def unseen_level_report(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("has_pool"), F.lit("pool")).otherwise(F.lit("zeros")).alias("unseen_goes_to"))
 
 
+def drift_share_by_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of test rows per column whose level training never saw or pooled."""
+    rows = read_table(spark, folder, "flow_test").agg(F.count(F.lit(1)).alias("n_test"))
+    share = F.when(F.col("n_test") > 0, (F.col("n_unseen") + F.col("n_pooled")) / F.col("n_test"))
+    return (unseen_level_report(spark, folder).join(rows)   # one row with the count
+            .select("column_name", share.alias("drift_share")))
+
+
 def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched quartiles of every numeric predictor, rank error at most 1/10000 of n."""
     train = _clean(spark, folder, "flow_train")

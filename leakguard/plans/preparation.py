@@ -15,7 +15,7 @@ from leakguard.operators.duplicates import distinct_keys as distinct_keys_op
 from leakguard.operators.prepare import PreparedSplits, prepare_splits as prepare_op
 from leakguard.operators.reports import combine_single_rows
 from leakguard.operators.split import assign_stratified_split
-from leakguard.operators.twins import remove_twins, twin_label_pairs
+from leakguard.operators.twins import remove_twins, twin_group_pairs, twin_label_pairs
 from leakguard.functions.nulls import null_safe_equal
 from leakguard.roles import DEFAULT_SEED, DEFAULT_VAL_FRACTION, FLOW_ROLES
 from leakguard.sources.tables import read_table
@@ -95,6 +95,15 @@ def twin_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return twin_label_pairs(train, test, ROLES.predictors(train.columns), ROLES.target)
 
 
+def twin_pairs_by_attack_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Training twins of test rows counted by attack family and label on each side."""
+    train = clean_table_op(_train(spark, folder), ROLES)
+    test = clean_table_op(_test(spark, folder), ROLES)
+    pairs = twin_group_pairs(train, test, ROLES.predictors(train.columns),
+                             {"attack_cat": ("train_family", "test_family"), "label": ("train_label", "test_label")})
+    return pairs.select("train_family", "train_label", "test_family", "test_label", "n_train_rows")
+
+
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """All flow_train rows split 80/20 into train and val with exact class quotas."""
     rows = _train(spark, folder).select("id", "label")
