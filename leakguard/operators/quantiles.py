@@ -69,8 +69,7 @@ def non_null_counts(vals: DataFrame, columns: list[str]) -> tuple[dict[str, int]
 
 
 def exact_ranks(vals: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
-                accuracy: int = 10000, max_candidates: int = MAX_CANDIDATES,
-                max_rounds: int = 8) -> dict[str, dict[int, float]]:
+                accuracy: int = 10000, max_candidates: int = MAX_CANDIDATES) -> dict[str, dict[int, float]]:
     """The value at each wanted 0-based rank of each column's ascending non-null values."""
     eps = 1.0 / accuracy
     margin = 4 * eps
@@ -89,26 +88,23 @@ def exact_ranks(vals: DataFrame, ranks: dict[str, list[int]], counts: dict[str,
     if sketched:
         _first_brackets(vals, sketched, margin, accuracy)
     pending = sketched
-    for _ in range(max_rounds):
-        if not pending:
-            break
+    while pending:
         _count(vals, pending)
         redo = []
         for b in pending:
             k = b.ranks[0]
             if not (b.below <= k < b.below + b.inside):
-                b.lo, b.hi = None, None
+                # the sketch missed: start from all values again, with more room on both sides
+                b.lo, b.hi, b.below, b.inside = None, None, 0, b.n
+                margin = min(0.25, 4 * margin)
                 redo.append(b)
             elif b.distinct > max_candidates:
                 redo.append(b)
             else:
                 brackets.append(b)
-        narrow = [b for b in redo if b.lo is not None or b.hi is not None]
-        if narrow:
-            _narrow(vals, narrow, margin, accuracy)
+        if redo:
+            _narrow(vals, redo, margin, accuracy)
         pending = redo
-    if pending:
-        raise RuntimeError("exact quantiles did not converge; raise max_rounds or max_candidates")
     return _select(vals, brackets)
 
 

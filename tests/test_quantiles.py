@@ -64,3 +64,16 @@ def test_approx_quantiles_rank_error(spark):
         assert v in set(arr)
         assert (arr < v).sum() <= p * n + 0.001 * n
         assert (arr <= v).sum() >= p * n - 0.001 * n
+
+
+def test_a_missed_bracket_is_found_again(spark, monkeypatch):
+    from leakguard.operators import quantiles
+    vals = spark.range(5000).selectExpr("cast(id as double) AS x")
+
+    def misplaced(vals, brackets, margin, accuracy):
+        for b in brackets:
+            b.lo, b.hi = 0.0, 1.0
+
+    monkeypatch.setattr(quantiles, "_first_brackets", misplaced)
+    got = quantiles.exact_ranks(vals, {"x": [2500, 4999]}, {"x": 5000}, max_candidates=100)
+    assert got == {"x": {2500: 2500.0, 4999: 4999.0}}
