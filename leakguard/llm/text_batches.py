@@ -104,6 +104,14 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def run_hashes(words: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``length[i]`` consecutive word hashes that starts at ``at[i]``."""
+    powers, inverse = _powers(BASES[0], max(20, len(words).bit_length()))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[at + length] - sums[at]) * inverse[at] + length.astype(np.uint64))
+
+
 def row_of(first: np.ndarray) -> np.ndarray:
     """The row of each item, from the first item of each row and the end of the last."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -118,3 +126,22 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
         None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)),
         pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by ``key`` so that no key is cut between two of them."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.asarray(batch.column(key))
+        before = np.asarray(waiting[-1].column(key))[-1:] if waiting else values[:1]
+        cuts = np.flatnonzero(np.diff(values, prepend=before))
+        if len(cuts):
+            head = pa.concat_batches([*waiting, batch.slice(0, cuts[-1])])
+            if head.num_rows:
+                yield head
+            waiting, batch = [], batch.slice(cuts[-1])
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)

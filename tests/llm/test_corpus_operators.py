@@ -67,7 +67,9 @@ def test_lines_of_earlier_documents_go(docs, rows, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_passages_of_earlier_documents_go(docs, rows, empty):
+@pytest.mark.parametrize("bucket_strings", [1, 1_000])
+def test_passages_of_earlier_documents_go(docs, rows, empty, monkeypatch, bucket_strings):
+    monkeypatch.setattr(substring_dedup, "BUCKET_STRINGS", bucket_strings)
     first = {}
     for i, text, *_ in rows:
         words = plain_words(text)
