@@ -9,13 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql.window import Window
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-
 from leakguard.functions.nulls import is_floating
 from leakguard.operators.running import descending_running_sums
 from leakguard.session import materialize
@@ -104,51 +99,29 @@ def top_values_by_class(df: DataFrame, column: str, target: str, k: int = 4) ->
 
 
 def best_single_thresholds(df: DataFrame, columns: list[str], target: str,
-                           buckets: int | None = None,
-                           rows_per_bucket: int = 1_000_000) -> DataFrame:
+                           buckets: int | None = None) -> DataFrame:
     """For each column, the threshold among its distinct values whose rule
     ``value >= t`` predicts the label best (ties: the smallest threshold).
 
     Correct predictions at t are the positives at or above t plus the
     negatives below t (missing values predict 0). Rows are reduced to
-    (column, value) -> (positives, negatives) with partial aggregation; each
-    value gets a quantile bucket of its column (Spark's Bucketizer, splits
-    from a sketch), so the running sums over descending values only ever
-    sort one bucket in a task; the best candidate per column is a max
-    aggregate. Without ``buckets``, about one bucket per ``rows_per_bucket``
-    rows is used (at most 1024); a table of one bucket needs no sketch.
+    (column, value) -> (positives, negatives) with partial aggregation and
+    dealt by range, so the running sums over descending values only ever sort
+    one range in a task; the best candidate per column is a max aggregate.
+    There are ``buckets`` ranges, by default as many as shuffle partitions.
     """
     vals = df.select(F.col(target).alias("y"), *[
         F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns])
-    if buckets is None:
-        buckets = max(1, min(1024, math.ceil(vals.count() / rows_per_bucket)))
-    if buckets == 1:
-        bucketed = vals.select("y", *columns, *[F.lit(0.0).alias(f"__b{i}")
-                                                for i in range(len(columns))])
-        return _best_from_buckets(bucketed, columns)
-    probs = [i / buckets for i in range(1, buckets)]
-    sketch = vals.agg(*[F.percentile_approx(c, probs, 10 * buckets).alias(f"s{i}")
-                        for i, c in enumerate(columns)]).collect()[0]
-    splits = []
-    for i in range(len(columns)):
-        inner = sorted(set(x for x in (sketch[f"s{i}"] or []) if x is not None))
-        splits.append([float("-inf"), *inner, float("inf")])
-    bucketed = Bucketizer(splitsArray=splits, inputCols=columns,
-                          outputCols=[f"__b{i}" for i in range(len(columns))],
-                          handleInvalid="keep").transform(vals)
-    return _best_from_buckets(bucketed, columns)
-
-
-def _best_from_buckets(bucketed: DataFrame, columns: list[str]) -> DataFrame:
-    stacked = F.stack(F.lit(len(columns)), *[
-        x for i, c in enumerate(columns) for x in (F.lit(c), F.col(c), F.col(f"__b{i}"))])
-    long = bucketed.select("y", stacked.alias("column_name", "value", "bucket"))
-    # The reduced table feeds the totals, the bucket offsets and the running
+    stacked = F.stack(F.lit(len(columns)), *[x for c in columns for x in (F.lit(c), F.col(c))])
+    reduced = (vals.select("y", stacked.alias("column_name", "value")).groupBy("column_name", "value")
+               .agg(F.count(F.lit(1)).alias("rows"),
+                    F.count_if(F.col("y") == 1).alias("pos"),
+                    F.count_if(F.col("y") == 0).alias("neg")))
+    order = ["column_name", "value"]
+    ranges = reduced.repartitionByRange(buckets, *order) if buckets else reduced.repartitionByRange(*order)
+    # The reduced table feeds the totals, the range offsets and the running
     # sums; it is checkpointed so the scan and the reduction run once.
-    per_value = materialize(long.groupBy("column_name", "bucket", "value")
-                            .agg(F.count(F.lit(1)).alias("rows"),
-                                 F.count_if(F.col("y") == 1).alias("pos"),
-                                 F.count_if(F.col("y") == 0).alias("neg")))
+    per_value = materialize(ranges.withColumn("bucket", F.spark_partition_id()))
     totals = per_value.groupBy("column_name").agg(F.sum("rows").alias("n_all"),
                                                   F.sum("neg").alias("neg_all"))
     candidates = per_value.where(F.col("value").isNotNull())

@@ -1,16 +1,13 @@
 """Exact and approximate quantiles of many columns at once.
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
-task. ``exact_ranks`` avoids that for large columns: an approximate sketch
-(bounded memory per task) brackets each wanted rank, one counting pass checks
-every bracket and measures how many values fall inside, brackets that are
-still too wide are narrowed with another sketch over their values only, and
-finally the distinct values inside each bracket (equal values collapse
-before the shuffle, so a heavily repeated value costs one row) are ranked
-exactly. Columns with at most ``max_candidates`` values use Spark's exact
-``percentile`` directly, whose per-task map then holds at most that many
-values.
-The answer is exact; only one value per wanted rank reaches the driver.
+task. ``exact_ranks`` needs only those near the wanted ranks: an approximate
+sketch (bounded memory per task) gives an interval of values around each rank,
+then one pass counts the distinct values inside the intervals one by one and
+everything between them as a whole. Running sums of these counts give the exact
+rank of each value. Equal values collapse before the shuffle, so a heavily
+repeated value costs one row. Ranks that the sketch missed are looked for again
+in wider intervals. Only one value per wanted rank reaches the driver.
 
 Quantiles use linear interpolation at position ``(n - 1) * p`` over the
 ascending non-null values, NumPy's default rule and that of Spark's
@@ -20,40 +17,12 @@ ascending non-null values, NumPy's default rule and that of Spark's
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-MAX_CANDIDATES = 200_000
-
-
-@dataclass
-class _Bracket:
-    column: str
-    n: int
-    ranks: list[int]
-    lo: float | None = None   # None: unbounded
-    hi: float | None = None
-    below: int = 0
-    inside: int = 0
-    distinct: int = 0
-
-
-def _inside(c: Column, b: _Bracket) -> Column:
-    cond = c.isNotNull()
-    if b.lo is not None:
-        cond = cond & (c >= F.lit(b.lo))
-    if b.hi is not None:
-        cond = cond & (c <= F.lit(b.hi))
-    return cond
-
-
-def _below(c: Column, b: _Bracket) -> Column:
-    if b.lo is None:
-        return F.lit(False)
-    return c.isNotNull() & (c < F.lit(b.lo))
+Intervals = list[tuple[float, float]]
 
 
 def numeric_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -68,127 +37,81 @@ def non_null_counts(vals: DataFrame, columns: list[str]) -> tuple[dict[str, int]
     return {c: row[f"n{i}"] for i, c in enumerate(columns)}, row["__all"]
 
 
-def exact_ranks(vals: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
-                accuracy: int = 10000, max_candidates: int = MAX_CANDIDATES) -> dict[str, dict[int, float]]:
-    """The value at each wanted 0-based rank of each column's ascending non-null values."""
-    eps = 1.0 / accuracy
-    margin = 4 * eps
-    brackets: list[_Bracket] = []
-    sketched: list[_Bracket] = []
-    for c, wanted in ranks.items():
-        n = counts[c]
-        wanted = sorted({k for k in wanted if 0 <= k < n})
-        if not wanted:
-            continue
-        if n <= max_candidates:
-            brackets.append(_Bracket(c, n, wanted, None, None, 0, n, n))
-        else:
-            for k in wanted:
-                sketched.append(_Bracket(c, n, [k]))
-    if sketched:
-        _first_brackets(vals, sketched, margin, accuracy)
-    pending = sketched
-    while pending:
-        _count(vals, pending)
-        redo = []
-        for b in pending:
-            k = b.ranks[0]
-            if not (b.below <= k < b.below + b.inside):
-                # the sketch missed: start from all values again, with more room on both sides
-                b.lo, b.hi, b.below, b.inside = None, None, 0, b.n
-                margin = min(0.25, 4 * margin)
-                redo.append(b)
-            elif b.distinct > max_candidates:
-                redo.append(b)
-            else:
-                brackets.append(b)
-        if redo:
-            _narrow(vals, redo, margin, accuracy)
-        pending = redo
-    return _select(vals, brackets)
-
-
-def _merge_same(brackets: list[_Bracket]) -> list[_Bracket]:
-    merged: dict[tuple, _Bracket] = {}
-    for b in brackets:
-        key = (b.column, b.lo, b.hi)
-        if key in merged:
-            merged[key].ranks = sorted(set(merged[key].ranks) | set(b.ranks))
-        else:
-            merged[key] = b
-    return list(merged.values())
-
-
-def _first_brackets(vals: DataFrame, brackets: list[_Bracket], margin: float,
-                    accuracy: int) -> None:
-    probes: dict[str, set[float]] = {}
-    for b in brackets:
-        p = b.ranks[0] / max(b.n - 1, 1)
-        probes.setdefault(b.column, set()).update(
-            {min(1.0, max(0.0, p - margin)), min(1.0, max(0.0, p + margin))})
-    cols = sorted(probes)
-    qs = {c: sorted(probes[c]) for c in cols}
-    row = vals.agg(*[F.percentile_approx(c, qs[c], accuracy).alias(f"q{i}")
-                     for i, c in enumerate(cols)]).collect()[0]
-    approx = {c: dict(zip(qs[c], row[f"q{i}"])) for i, c in enumerate(cols)}
-    for b in brackets:
-        p = b.ranks[0] / max(b.n - 1, 1)
-        b.lo = approx[b.column][min(1.0, max(0.0, p - margin))]
-        b.hi = approx[b.column][min(1.0, max(0.0, p + margin))]
-
-
-def _count(vals: DataFrame, brackets: list[_Bracket]) -> None:
-    exprs = []
-    for j, b in enumerate(brackets):
-        col = F.col(b.column)
-        exprs += [F.count_if(_below(col, b)).alias(f"b{j}"),
-                  F.count_if(_inside(col, b)).alias(f"i{j}"),
-                  F.approx_count_distinct(F.when(_inside(col, b), col), 0.05).alias(f"d{j}")]
-    row = vals.agg(*exprs).collect()[0]
-    for j, b in enumerate(brackets):
-        b.below, b.inside, b.distinct = row[f"b{j}"], row[f"i{j}"], row[f"d{j}"]
+def _around(ranks: list[int], n: int, margin: float) -> Intervals:
+    """Disjoint ranges of quantile probabilities that hold each rank with room on both sides."""
+    out: Intervals = []
+    for k in ranks:
+        low, high = max(0.0, (k - 1) / n - margin), min(1.0, (k + 2) / n + margin)
+        if out and low <= out[-1][1]:
+            low = out.pop()[0]
+        out.append((low, high))
+    return out
 
 
-def _narrow(vals: DataFrame, brackets: list[_Bracket], margin: float, accuracy: int) -> None:
-    exprs = []
-    for j, b in enumerate(brackets):
-        col = F.col(b.column)
-        rel = (b.ranks[0] - b.below) / max(b.inside - 1, 1)
-        probe = [min(1.0, max(0.0, rel - margin)), min(1.0, max(0.0, rel + margin))]
-        exprs.append(F.percentile_approx(F.when(_inside(col, b), col), probe, accuracy)
-                     .alias(f"p{j}"))
-    row = vals.agg(*exprs).collect()[0]
-    for j, b in enumerate(brackets):
-        b.lo, b.hi = row[f"p{j}"]
+def _intervals(vals: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
+               margin: float, accuracy: int) -> dict[str, Intervals]:
+    """Ascending, disjoint intervals of values that should hold the wanted ranks, from one sketch pass."""
+    probes = {c: _around(wanted, counts[c], margin) for c, wanted in ranks.items()}
+    row = vals.agg(*[F.percentile_approx(c, [p for pair in pairs for p in pair], accuracy).alias(f"q{i}")
+                     for i, (c, pairs) in enumerate(probes.items())]).collect()[0]
+    out: dict[str, Intervals] = {}
+    for i, (c, pairs) in enumerate(probes.items()):
+        out[c] = []
+        for (p, q), low, high in zip(pairs, row[f"q{i}"][::2], row[f"q{i}"][1::2]):
+            low, high = -math.inf if p == 0 else low, math.inf if q == 1 else high
+            if out[c] and low <= out[c][-1][1]:
+                low = out[c].pop()[0]
+            out[c].append((low, high))
+    return out
 
 
-def _select(vals: DataFrame, brackets: list[_Bracket]) -> dict[str, dict[int, float]]:
-    """Rank the values inside each bracket and pick every wanted rank exactly."""
-    out: dict[str, dict[int, float]] = {}
-    brackets = _merge_same(brackets)
-    if not brackets:
-        return out
-    pieces = [F.when(_inside(F.col(b.column), b),
-                     F.struct(F.lit(j).alias("t"), F.col(b.column).alias("v")))
-              for j, b in enumerate(brackets)]
-    exploded = vals.select(F.explode(F.filter(F.array(*pieces), lambda x: x.isNotNull()))
-                           .alias("x")).select("x.t", "x.v")
-    grouped = exploded.groupBy("t", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding,
-                                                         Window.currentRow)
-    cum = grouped.withColumn("cum", F.sum("cnt").over(w))
-    # The wanted ranks are one small row each (bounded by columns x ranks),
-    # broadcast and matched to the candidate whose cumulative count covers them.
+def _ranked(vals: DataFrame, ranks: dict[str, list[int]],
+            intervals: dict[str, Intervals]) -> dict[str, dict[int, float]]:
+    """The value at each rank that lies inside an interval of its column."""
+    columns = list(ranks)
+    most = max(len(intervals[c]) for c in columns)
+    # NaN sorts above every value, so padded bounds are never reached
+    padded = [intervals[c] + [(math.nan, math.nan)] * (most - len(intervals[c])) for c in columns]
+    bounds = [[F.array(*[F.lit(pairs[t][side]) for pairs in padded]) for side in (0, 1)] for t in range(most)]
+    stacked = F.stack(F.lit(len(columns)), *[x for i, c in enumerate(columns) for x in (F.lit(i), F.col(c))])
+    long = vals.select(stacked.alias("column", "value")).where(F.col("value").isNotNull())
+    region = F.lit(0)   # odd inside an interval, even between two
+    for low, high in bounds:
+        region = (region + (F.col("value") >= F.get(low, F.col("column"))).cast("int")
+                  + (F.col("value") > F.get(high, F.col("column"))).cast("int"))
+    counted = (long.withColumn("region", region)
+               .groupBy("column", "region", F.when(F.col("region") % 2 == 1, F.col("value")).alias("value"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    upto = Window.partitionBy("column").orderBy("region", "value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # One small row per wanted rank (columns x ranks), matched to the value whose running count covers it.
     wanted = vals.sparkSession.createDataFrame(
-        [(j, k - b.below) for j, b in enumerate(brackets) for k in b.ranks], "t int, k long")
-    hits = cum.join(F.broadcast(wanted), "t").where(
-        (F.col("cum") - F.col("cnt") <= F.col("k")) & (F.col("k") < F.col("cum")))
-    for r in hits.select("t", "v", "k").collect():
-        b = brackets[r["t"]]
-        out.setdefault(b.column, {})[r["k"] + b.below] = r["v"]
+        [(i, k) for i, c in enumerate(columns) for k in ranks[c]], "column int, k long")
+    hits = (counted.withColumn("upto", F.sum("n").over(upto)).where(F.col("region") % 2 == 1)
+            .join(F.broadcast(wanted), "column")
+            .where((F.col("upto") - F.col("n") <= F.col("k")) & (F.col("k") < F.col("upto"))))
+    out: dict[str, dict[int, float]] = {c: {} for c in columns}
+    for r in hits.select("column", "k", "value").collect():
+        out[columns[r["column"]]][r["k"]] = r["value"]
     return out
 
 
+def exact_ranks(vals: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
+                accuracy: int = 10_000) -> dict[str, dict[int, float]]:
+    """The value at each wanted 0-based rank of each column's ascending non-null values."""
+    out: dict[str, dict[int, float]] = {c: {} for c in ranks}
+    margin = 4 / accuracy
+    while True:
+        missing = {c: sorted({k for k in wanted if 0 <= k < counts[c]} - out[c].keys())
+                   for c, wanted in ranks.items()}
+        missing = {c: wanted for c, wanted in missing.items() if wanted}
+        if not missing:
+            return out
+        for c, found in _ranked(vals, missing, _intervals(vals, missing, counts, margin, accuracy)).items():
+            out[c].update(found)
+        margin *= 8   # at 1 an interval holds every value
+
+
 def interpolate(values: dict[int, float], n: int, p: float) -> float:
     """Linear interpolation at position (n - 1) * p from exact rank values."""
     pos = (n - 1) * p
@@ -204,125 +127,51 @@ def quantile_ranks(n: int, p: float) -> list[int]:
     return sorted({math.floor(pos), math.ceil(pos)})
 
 
-def _small_and_large(counts: dict[str, int], max_candidates: int) -> tuple[list, list]:
-    small = [c for c, n in counts.items() if 0 < n <= max_candidates]
-    large = [c for c, n in counts.items() if n > max_candidates]
-    return small, large
-
-
-def _counts_and_medians(vals: DataFrame, columns: list[str], max_candidates: int
-                        ) -> tuple[dict[str, int], int, dict[str, float]]:
-    """Non-null counts, row count and, when the table is small enough for
-    every column to take the direct path, the medians from the same pass."""
-    total = vals.count()
-    if total > max_candidates:
-        counts, total = non_null_counts(vals, columns)
-        return counts, total, {}
-    row = vals.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.percentile(c, [0.5]).alias(f"p{i}") for i, c in enumerate(columns)]
-                   ).collect()[0]
-    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    medians = {c: row[f"p{i}"][0] for i, c in enumerate(columns) if counts[c]}
-    return counts, total, medians
-
-
-def _percentiles(vals: DataFrame, exprs: dict[str, Column], probs: list[float]) -> dict:
-    """Spark's exact ``percentile`` for columns known to hold few values: its
-    per-task state is a map of distinct values, bounded by the caller."""
-    names = list(exprs)
-    row = vals.agg(*[F.percentile(exprs[c], probs).alias(f"p{i}")
-                     for i, c in enumerate(names)]).collect()[0]
-    return {c: dict(zip(probs, row[f"p{i}"])) for i, c in enumerate(names)}
-
-
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    max_candidates: int = MAX_CANDIDATES, **kwargs) -> dict[str, dict]:
+                    accuracy: int = 10_000) -> dict[str, dict]:
     """``{column: {"n": non-null count, "values": {p: quantile}}}`` for every
-    column with at least one non-null value. NaN counts as missing.
-
-    Columns with at most ``max_candidates`` values use Spark's exact
-    ``percentile`` in one pass; larger ones go through rank selection.
-    """
+    column with at least one non-null value. NaN counts as missing."""
     if not columns:
         return {}
     vals = numeric_values(df, columns)
     counts, _ = non_null_counts(vals, columns)
-    small, large = _small_and_large(counts, max_candidates)
-    out = {}
-    if small:
-        got = _percentiles(vals, {c: F.col(c) for c in small}, probs)
-        out.update({c: {"n": counts[c], "values": got[c]} for c in small})
-    if large:
-        ranks = {c: [k for p in probs for k in quantile_ranks(counts[c], p)] for c in large}
-        got = exact_ranks(vals, ranks, counts, max_candidates=max_candidates, **kwargs)
-        out.update({c: {"n": counts[c],
-                        "values": {p: interpolate(got[c], counts[c], p) for p in probs}}
-                    for c in large})
-    return {c: out[c] for c in columns if c in out}
+    some = [c for c in columns if counts[c]]
+    got = exact_ranks(vals, {c: [k for p in probs for k in quantile_ranks(counts[c], p)] for c in some},
+                      counts, accuracy)
+    return {c: {"n": counts[c], "values": {p: interpolate(got[c], counts[c], p) for p in probs}}
+            for c in some}
 
 
 def median_filled_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                            max_candidates: int = MAX_CANDIDATES, **kwargs) -> dict[str, dict]:
+                            accuracy: int = 10_000) -> dict[str, dict]:
     """Median of the non-null values and quantiles of the values after filling
     nulls with that median.
 
-    Small columns take two ``percentile`` passes (median, then quantiles of
-    the filled values). Large columns need one exact selection over their
-    non-null values: with m filled nulls, rank k of the filled values is the
-    non-null value at rank k if that is below the median, the non-null value
-    at rank k - m if that is above it, and the median otherwise.
+    One exact selection over the non-null values gives both: with m filled
+    nulls, rank k of the filled values is the non-null value at rank k if that
+    is below the median, the non-null value at rank k - m if that is above it,
+    and the median otherwise.
     """
     if not columns:
         return {}
     vals = numeric_values(df, columns)
-    counts, total, medians = _counts_and_medians(vals, columns, max_candidates)
-    small, large = _small_and_large(counts, max_candidates)
+    counts, total = non_null_counts(vals, columns)
+    ranks = {c: quantile_ranks(n, 0.5) + [k - filled for p in probs for k in quantile_ranks(total, p)
+                                          for filled in (0, total - n)]
+             for c, n in counts.items() if n}
+    got = exact_ranks(vals, ranks, counts, accuracy)
     out = {}
-    if small:
-        if not medians:
-            medians = {c: v[0.5] for c, v in _percentiles(vals, {c: F.col(c) for c in small},
-                                                              [0.5]).items()}
-        filled = _percentiles(vals, {c: F.coalesce(F.col(c), F.lit(medians[c])) for c in small},
-                              probs)
-        out.update({c: {"n": counts[c], "median": medians[c], "values": filled[c]}
-                    for c in small})
-    if large:
-        out.update(_large_median_filled(vals, large, counts, total, probs,
-                                        max_candidates=max_candidates, **kwargs))
-    return {c: out[c] for c in columns if c in out}
-
+    for c in ranks:
+        n, m, values = counts[c], total - counts[c], got[c]
+        median = interpolate(values, n, 0.5)
 
-def _large_median_filled(vals: DataFrame, columns: list[str], counts: dict[str, int], total: int,
-                         probs: list[float], **kwargs) -> dict[str, dict]:
-    ranks: dict[str, list[int]] = {}
-    for c in columns:
-        n, m = counts[c], total - counts[c]
-        wanted = quantile_ranks(n, 0.5)
-        for p in probs:
-            for k in quantile_ranks(total, p):
-                wanted += [k, k - m]
-        ranks[c] = wanted
-    got = exact_ranks(vals, ranks, counts, **kwargs)
-    out = {}
-    for c in columns:
-        n, m = counts[c], total - counts[c]
-        median = interpolate(got[c], n, 0.5)
+        def filled_at(k: int) -> float:
+            if values.get(k, median) < median:
+                return values[k]
+            return max(values.get(k - m, median), median)
 
-        def filled_at(k: int, c=c, n=n, m=m, median=median) -> float:
-            a = got[c].get(k) if k < n else None
-            if a is not None and a < median:
-                return a
-            b = got[c].get(k - m) if k - m >= 0 else None
-            if b is not None and b > median:
-                return b
-            return median
-        values = {}
-        for p in probs:
-            pos = (total - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = filled_at(lo), filled_at(hi)
-            values[p] = a if lo == hi or a == b else a + (b - a) * (pos - lo)
-        out[c] = {"n": n, "median": median, "values": values}
+        out[c] = {"n": n, "median": median, "values": {
+            p: interpolate({k: filled_at(k) for k in quantile_ranks(total, p)}, total, p) for p in probs}}
     return out
 
 

@@ -1,4 +1,4 @@
-"""Exact quantiles agree with NumPy, on the direct path and the sketch path."""
+"""Exact quantiles agree with NumPy, with coarse and fine sketches."""
 
 import numpy as np
 import pytest
@@ -20,22 +20,20 @@ def _data(seed=7, n=5000):
     return vals
 
 
-@pytest.mark.parametrize("max_candidates", [10, 200_000])
-def test_exact_quantiles_match_numpy(spark, max_candidates):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     vals = _data()
-    got = exact_quantiles(_frame(spark, vals), ["x"], [0.25, 0.5, 0.75],
-                          max_candidates=max_candidates, accuracy=100)
+    got = exact_quantiles(_frame(spark, vals), ["x"], [0.25, 0.5, 0.75], accuracy)
     arr = np.array([v for v in vals if v is not None])
     for p in (0.25, 0.5, 0.75):
         assert got["x"]["values"][p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
     assert got["x"]["n"] == len(arr)
 
 
-@pytest.mark.parametrize("max_candidates", [10, 200_000])
-def test_median_filled_quartiles_match_numpy(spark, max_candidates):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_median_filled_quartiles_match_numpy(spark, accuracy):
     vals = _data(seed=11)
-    got = median_filled_quantiles(_frame(spark, vals), ["x"], [0.25, 0.75],
-                                  max_candidates=max_candidates, accuracy=100)
+    got = median_filled_quantiles(_frame(spark, vals), ["x"], [0.25, 0.75], accuracy)
     arr = np.array([v for v in vals if v is not None])
     med = np.median(arr)
     filled = np.array([med if v is None else v for v in vals])
@@ -70,10 +68,12 @@ def test_a_missed_bracket_is_found_again(spark, monkeypatch):
     from leakguard.operators import quantiles
     vals = spark.range(5000).selectExpr("cast(id as double) AS x")
 
-    def misplaced(vals, brackets, margin, accuracy):
-        for b in brackets:
-            b.lo, b.hi = 0.0, 1.0
+    real, calls = quantiles._intervals, []
 
-    monkeypatch.setattr(quantiles, "_first_brackets", misplaced)
-    got = quantiles.exact_ranks(vals, {"x": [2500, 4999]}, {"x": 5000}, max_candidates=100)
-    assert got == {"x": {2500: 2500.0, 4999: 4999.0}}
+    def misplaced(*args):
+        calls.append(args)
+        return {"x": [(0.0, 1.0)]} if len(calls) == 1 else real(*args)
+
+    monkeypatch.setattr(quantiles, "_intervals", misplaced)
+    got = quantiles.exact_ranks(vals, {"x": [1, 2500, 4999]}, {"x": 5000}, accuracy=100)
+    assert got == {"x": {1: 1.0, 2500: 2500.0, 4999: 4999.0}} and len(calls) == 2
