@@ -87,7 +87,7 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 
 
 def _similar_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between members of small nodes whose sketches agree enough."""
+    """Links between members of small nodes whose sketches agree enough, each to its smallest doc_id."""
     for batch in batches:
         members = batch.column("members")
         where, inner = np.asarray(members.offsets), members.values
@@ -124,7 +124,7 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         children = stored(children.join(sizes, "path"), "nodes")
         small = (children.where(F.col("size") <= SMALL_NODE).groupBy("path")
-                 .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members")))
+                 .agg(F.array_sort(F.collect_list(F.struct("doc_id", "sketch"))).alias("members")))
         links.append(small.select("members").mapInArrow(_similar_members, "a long, b long"))
         nodes = children.where(F.col("size") > SMALL_NODE).drop("size")
     # what still crowds together after all branchings is very likely similar: bring it together
@@ -181,7 +181,10 @@ def linked_sets(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows that share a block, confirmed on the full sets."""
+    """Links within each run of rows that share a block, confirmed on the full sets.
+
+    Rows come in the order of doc_id, so each links to the smallest of its group.
+    """
     def compare(rows: pa.Table) -> pa.RecordBatch:
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
         labels = linked_sets(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
@@ -235,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1),
                         lambda other: F.xxhash64("coarse", F.least(own, other), F.greatest(own, other)))
     links = (full.select("doc_id", "shingles", F.explode(pairs).alias("block"))
-             .repartition("block").sortWithinPartitions("block").mapInArrow(_confirmed, "a long, b long"))
+             .repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_confirmed, "a long, b long"))
     groups = connected_components(links)
 
     first = distinct.select(*digest, F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
