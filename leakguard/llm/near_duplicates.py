@@ -122,7 +122,7 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     for depth in range(DEPTH):
         children = _branch(nodes)
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        children = stored(children.join(sizes, "path"), "nodes")
+        children = stored(children.join(sizes.hint("merge"), "path"), "nodes")
         small = (children.where(F.col("size") <= SMALL_NODE).groupBy("path")
                  .agg(F.array_sort(F.collect_list(F.struct("doc_id", "sketch"))).alias("members")))
         links.append(small.select("members").mapInArrow(_similar_members, "a long, b long"))
@@ -216,7 +216,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     text has no shingle and no link. Rows that share a doc_id are one document for linking; rows
     without a doc_id are linked with nothing and kept. An empty table gives an empty result.
 
-    Equal sets are merged before any comparison. Groups too large for one task are compared in
+    Equal sets are merged before any comparison. Node sizes and group members grow with the
+    documents, so they are joined by merging at every size and never broadcast. Groups too large for one task are compared in
     pairs of blocks, so no group is held whole.
     """
     texts = docs.select("doc_id", "text")
@@ -232,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     blocks = coarse.groupBy("coarse").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = coarse.join(blocks, "coarse").select("doc_id", "coarse", "blocks").distinct()
-    full = texts.join(members, "doc_id").mapInArrow(
+    full = texts.join(members.hint("merge"), "doc_id").mapInArrow(
         _full_sets, "doc_id long, coarse long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1),
