@@ -6,10 +6,13 @@ inputs from paths, writes its outputs as tables, and returns a short summary.
 1. ``prepare``   raw train and test flows -> splits partitioned by split,
                  plus the split manifest beside them
 2. ``features``  prepared splits -> saved state of the four variants, their
-                 feature lists and validation
+                 feature lists, validation and manifest
 3. ``baselines`` prepared splits -> the baseline report table
 4. ``ingest``    delivered export lines (+ manifest) -> typed flows and a
                  quarantine of rejected lines
+5. ``apply``     flows and a variant's saved state -> features
+6. ``featurize`` delivered export lines and a variant's saved state -> features
+7. ``profile``   raw flow tables -> profile and leakage tables
 """
 
 from __future__ import annotations
@@ -19,14 +22,26 @@ from pyspark.sql import functions as F
 
 from leakguard.operators import evaluate as ev
 from leakguard.operators import variants as var
+from leakguard.operators.clean import clean_table
 from leakguard.operators.prepare import prepare_splits
+from leakguard.plans import leakage, profiling
 from leakguard.plans.evaluation import report_of
-from leakguard.plans.exports import ingest_exports_job
+from leakguard.plans.exports import featurize_exports_job, ingest_exports_job
+from leakguard.plans.features import apply_state_from, save_variants, write_manifest
 from leakguard.plans.preparation import manifest_of, split_balance_of
 from leakguard.roles import DEFAULT_SEED, DEFAULT_VAL_FRACTION, FLOW_ROLES, Roles
-from leakguard.sources.state_store import save_state
+from leakguard.session import materialize
+from leakguard.sources.csv_files import read_flow_csv
 
-__all__ = ["prepare_job", "features_job", "baselines_job", "ingest_exports_job", "read_split"]
+__all__ = ["prepare_job", "features_job", "baselines_job", "ingest_exports_job",
+           "featurize_exports_job", "apply_job", "profile_job", "read_flows"]
+
+# The tables that profile_job writes.
+PROFILES = (profiling.table_shape, profiling.class_balance, profiling.text_column_audit,
+            profiling.missing_profile, profiling.preclean_max, profiling.duplicate_profile,
+            profiling.split_overlap, profiling.category_levels, profiling.category_drift,
+            leakage.threshold_sweep, leakage.class_histogram, leakage.top_values_by_class,
+            leakage.leak_column_scan)
 
 
 def prepare_job(spark: SparkSession, train: DataFrame, test: DataFrame, out: str,
@@ -44,38 +59,43 @@ def prepare_job(spark: SparkSession, train: DataFrame, test: DataFrame, out: str
     return manifest.collect()[0].asDict()
 
 
-def read_split(spark: SparkSession, splits: str, split: str) -> DataFrame:
-    """One split of written splits; the filter prunes to that split's folder."""
-    return spark.read.parquet(splits).where(F.col("split") == split)
+def read_flows(spark: SparkSession, path: str, rejected: str) -> DataFrame:
+    """Flows from Parquet or, for a path that ends in .csv, from headed CSV files,
+    whose lines that do not fit are written to ``rejected``."""
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    rows, bad = read_flow_csv(spark, path)
+    bad.write.parquet(rejected)
+    return materialize(rows)
+
+
+def profile_job(spark: SparkSession, folder: str, out: str) -> dict:
+    """Write each profile and leakage table of the flow tables in ``folder`` to ``<out>/<its name>``."""
+    for profile in PROFILES:
+        profile(spark, folder).write.parquet(f"{out}/{profile.__name__}")
+    return {"tables": [profile.__name__ for profile in PROFILES]}
 
 
 def features_job(spark: SparkSession, splits: str, out: str, roles: Roles = FLOW_ROLES,
                  seed: int = DEFAULT_SEED) -> dict:
     """Fit the four variants on the train split, save each one's state under
     ``<out>/<variant>``, transform every split and fail on missing values or
-    differing columns. Writes ``<out>/feature_lists`` and ``<out>/validation``."""
-    frame = spark.read.parquet(splits)
-    train = frame.where(F.col("split") == "train").drop("split")
-    states = var.fit_variants(train, roles)
-    listing, checks = [], []
-    for v in var.VARIANTS:
-        names = var.feature_list(v, states[v.name])
-        save_state(states[v.name], f"{out}/{v.name}", v.name, seed, names)
-        listing += [(v.name, i, n) for i, n in enumerate(names)]
-        wide = var.transform(v, states[v.name], frame.drop(roles.id), ["split"])
-        checks.append(var.check_splits(v, wide, names, "split", ["train", "val", "test"]))
-    validation = checks[0]
-    for c in checks[1:]:
-        validation = validation.unionByName(c)
-    validation.coalesce(1).write.json(f"{out}/validation")
-    spark.createDataFrame(listing, "variant string, position int, feature string").coalesce(1) \
-        .write.json(f"{out}/feature_lists")
-    failed = spark.read.json(f"{out}/validation").where(~F.col("passed")).count()
-    if failed:
-        raise ValueError(f"{failed} transformed split(s) failed validation; see {out}/validation")
+    differing columns. Writes ``<out>/feature_lists``, ``<out>/validation``, ``<out>/manifest``
+    and ``<out>/input_fingerprints``."""
+    tables = var.split_tables(spark.read.parquet(splits))
+    states = var.fit_variants(tables["train"], roles)
+    save_variants(spark, states, tables, out, seed)
+    write_manifest(var.describe_variants(spark, states, seed), [splits], out)
     return {v.name: len(var.feature_list(v, states[v.name])) for v in var.VARIANTS}
 
 
+def apply_job(spark: SparkSession, flows: DataFrame, state: str, out: str, roles: Roles = FLOW_ROLES) -> dict:
+    """Clean ``flows`` and write their features by the saved state of one variant, one row per
+    flow and feature."""
+    apply_state_from(spark, state, clean_table(flows, roles), [roles.id]).write.parquet(out)
+    return {"values": spark.read.parquet(out).count()}
+
+
 def baselines_job(spark: SparkSession, splits: str, out: str, roles: Roles = FLOW_ROLES,
                   seed: int = DEFAULT_SEED) -> list[dict]:
     """Score the majority and prior baselines, learned on the train split, on

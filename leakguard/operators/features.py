@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leakguard.operators.clean import MISSING_LEVEL, fill_missing_level
-from leakguard.operators.quantiles import exact_quantiles, median_filled_quantiles
+from leakguard.operators.quantiles import (exact_quantiles, median_filled_quantiles, non_null_counts,
+                                           numeric_values)
 from leakguard.roles import Roles
 from leakguard.session import materialize
 
@@ -37,16 +38,16 @@ MAX_CATEGORIES = 30
 # Scales below ten machine epsilons are replaced by 1.
 SCALE_FLOOR = 10 * 2.220446049250313e-16
 POOL_SUFFIX = "infrequent"
-# Vocabularies up to this many levels are broadcast for ordinal encoding.
-BROADCAST_VOCABULARY_LIMIT = 200_000
 
 
 @dataclass(frozen=True)
 class NumericParams:
+    """What was learned of one column; what nobody asked for is None."""
+
     column: str
-    median: float
-    q25: float
-    q75: float
+    median: float | None = None
+    q25: float | None = None
+    q75: float | None = None
 
     @property
     def scale(self) -> float:
@@ -65,7 +66,6 @@ class FittedState:
     vocabulary: DataFrame
     kept_levels: dict[str, list[str]]
     pooled: dict[str, bool]
-    vocabulary_size: int
     include_leak: bool
     leak_columns: tuple[str, ...] = field(default_factory=tuple)
 
@@ -74,6 +74,11 @@ class FittedState:
         keep = [p for p in self.numeric if p.column not in self.leak_columns]
         return replace(self, numeric=keep, include_leak=False)
 
+    def within(self, columns: list[str]) -> "FittedState":
+        """The same state for a table that holds only ``columns``."""
+        return replace(self, numeric=[p for p in self.numeric if p.column in columns],
+                       categorical=[c for c in self.categorical if c in columns])
+
     def numeric_names(self) -> list[str]:
         return [p.column for p in self.numeric]
 
@@ -107,9 +112,14 @@ def fit_medians(train: DataFrame, columns: list[str]) -> dict[str, float]:
     return {c: q[c]["values"][0.5] for c in columns if c in q}
 
 
-def fit_numeric(train: DataFrame, columns: list[str]) -> list[NumericParams]:
+def fit_numeric(train: DataFrame, columns: list[str], learn: str = "scales") -> list[NumericParams]:
     """Median on non-null values, then quartiles of the median-filled values;
-    columns without any non-null value are left out."""
+    columns without any non-null value are left out. ``learn`` is described at ``fit``."""
+    if learn == "names":
+        counts, _ = non_null_counts(numeric_values(train, columns), columns)
+        return [NumericParams(c) for c in columns if counts[c]]
+    if learn == "medians":
+        return [NumericParams(c, median) for c, median in fit_medians(train, columns).items()]
     q = median_filled_quantiles(train, columns, [0.25, 0.75])
     return [NumericParams(c, q[c]["median"], q[c]["values"][0.25], q[c]["values"][0.75])
             for c in columns if c in q]
@@ -149,34 +159,38 @@ def fit_vocabulary(train: DataFrame, columns: list[str],
 
 
 def summarize_vocabulary(vocabulary: DataFrame, columns: list[str]
-                         ) -> tuple[dict[str, list[str]], dict[str, bool], int]:
-    """Kept levels per column (sorted by code point), whether each column has a
-    pool, and the vocabulary size. Only the capped kept levels are collected."""
+                         ) -> tuple[dict[str, list[str]], dict[str, bool]]:
+    """Kept levels per column (sorted by code point) and whether each column has a
+    pool. Only the capped kept levels are collected."""
     stats = vocabulary.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("levels"), F.count_if(~F.col("kept")).alias("pooled"),
+        F.count_if(~F.col("kept")).alias("pooled"),
         F.array_sort(F.collect_list(F.when(F.col("kept"), F.col("level")))).alias("kept"))
     rows = {r["column_name"]: r for r in stats.collect()}
     kept = {c: list(rows[c]["kept"]) if c in rows else [] for c in columns}
     pooled = {c: bool(rows[c]["pooled"]) if c in rows else False for c in columns}
-    size = sum(r["levels"] for r in rows.values())
-    return kept, pooled, size
+    return kept, pooled
 
 
 def fit(train: DataFrame, roles: Roles, include_leak: bool = True,
-        with_numeric: bool = True) -> FittedState:
+        learn: str = "scales") -> FittedState:
     """Fit numeric parameters and vocabularies on cleaned training rows.
 
     Fitting with ``include_leak=True`` gives state for every variant:
     ``without_leak()`` derives the variant without leak columns, so medians
-    are computed once. ``with_numeric=False`` fits the vocabularies only.
+    are computed once.
+
+    ``learn`` says how much is needed: 'levels' fits the vocabularies only, 'names' adds
+    which numeric columns give a feature, 'medians' their medians (enough for tree
+    features) and 'scales' their quartiles as well.
     """
+    roles.check_numeric_types(train.schema, include_leak)
     columns = train.columns
     numeric = roles.numeric(columns, include_leak=include_leak)
     cats = roles.categoricals(columns)
-    params = fit_numeric(train, numeric) if with_numeric else []
+    params = fit_numeric(train, numeric, learn) if learn != "levels" else []
     vocab = materialize(fit_vocabulary(train, cats))
-    kept, pooled, size = summarize_vocabulary(vocab, cats)
-    return FittedState(params, cats, vocab, kept, pooled, size, include_leak, tuple(roles.leak))
+    kept, pooled = summarize_vocabulary(vocab, cats)
+    return FittedState(params, cats, vocab, kept, pooled, include_leak, tuple(roles.leak))
 
 
 # -- applying ----------------------------------------------------------------------------------
@@ -223,8 +237,8 @@ def one_hot_feature(state: FittedState, column: str) -> Column:
 def ordinal_codes(df: DataFrame, state: FittedState, keep: list[str]) -> DataFrame:
     """``keep`` columns plus each categorical as its ordinal code (double), -1 if unseen.
 
-    Each column is looked up in the vocabulary table; a vocabulary within the
-    broadcast limit is broadcast, a larger one is joined by shuffle.
+    Each column is looked up in the stored vocabulary table, whose size in bytes
+    tells Spark whether to broadcast it.
     """
     out = df.select(*keep, *[fill_missing_level(F.col(c)).alias(f"__lvl_{c}")
                              for c in state.categorical],
@@ -232,8 +246,6 @@ def ordinal_codes(df: DataFrame, state: FittedState, keep: list[str]) -> DataFra
     for c in state.categorical:
         codes = state.vocabulary.where(F.col("column_name") == c).select(
             F.col("level").alias(f"__lvl_{c}"), F.col("ordinal").alias(f"__code_{c}"))
-        if state.vocabulary_size <= BROADCAST_VOCABULARY_LIMIT:
-            codes = F.broadcast(codes)
         out = out.join(codes, f"__lvl_{c}", "left")
     rest = [c for c in df.columns if c not in keep and c not in state.categorical]
     return out.select(*keep, *rest,

@@ -18,15 +18,6 @@ from leakguard.functions.nulls import is_missing
 from leakguard.functions.text import is_decimal_text, normalize_category
 
 
-def with_origin(frames: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
-    """Stack tables under an ``origin`` column (e.g. 'train', 'test')."""
-    parts = []
-    for origin, df in frames.items():
-        cols = columns or df.columns
-        parts.append(df.select(F.lit(origin).alias("origin"), *cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: n_rows, n_columns and the column names in table order."""
     names = F.array(*[F.lit(c) for c in df.columns]) if df.columns else F.array().cast(

@@ -8,8 +8,10 @@ and the variants without them drop those columns' parameters.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.functions.nulls import is_missing
@@ -35,8 +37,8 @@ VARIANTS = (
 )
 
 
-def fit_variants(train: DataFrame, roles: Roles) -> dict[str, feat.FittedState]:
-    widest = feat.fit(train, roles, include_leak=True)
+def fit_variants(train: DataFrame, roles: Roles, learn: str = "scales") -> dict[str, feat.FittedState]:
+    widest = feat.fit(train, roles, include_leak=True, learn=learn)
     narrow = widest.without_leak()
     return {v.name: (widest if v.include_leak else narrow) for v in VARIANTS}
 
@@ -52,26 +54,43 @@ def transform(variant: Variant, state: feat.FittedState, df: DataFrame,
     return feat.tree_transform(df, state, keep)
 
 
-def check_splits(variant: Variant, wide: DataFrame, names: list[str], split_col: str,
-                 splits: list[str]) -> DataFrame:
-    """Per split: n_rows and n_missing (null or NaN feature values), one pass.
+def split_tables(frame: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each split of a table stored by split."""
+    return {s: frame.where(F.col("split") == s).drop("split") for s in ("train", "val", "test")}
 
-    Every split is transformed by the same projection, so the ordered feature
-    columns are the projection's; ``same_columns`` compares them with the
-    names the state declares.
+
+def check_splits(states: dict[str, feat.FittedState], splits: dict[str, DataFrame]) -> DataFrame:
+    """Per variant and split: rows, null or NaN feature values, and whether the features are the fitted ones.
+
+    A feature whose input column a split lacks is left out of that split's output, which
+    makes ``same_columns`` false. The variants without leak columns are part of those with
+    them, so every split is transformed once per family.
     """
-    fields = {f.name: f.dataType for f in wide.schema.fields}
-    missing = None
-    for n in names:
-        m = is_missing(F.col(feat.quoted(n)), fields[n]).cast("long")
-        missing = m if missing is None else missing + m
-    per = wide.groupBy(split_col).agg(F.count(F.lit(1)).alias("n_rows"),
-                                      F.coalesce(F.sum(missing), F.lit(0)).alias("n_missing"))
-    same = [c for c in wide.columns if c not in (split_col,)] == names
-    names_df = wide.sparkSession.createDataFrame([(s,) for s in splits], f"{split_col} string")
-    return names_df.join(per, split_col, "left").select(
-        F.lit(variant.name).alias("variant"), F.col(split_col).alias("split"),
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"),
-        F.lit(same).alias("same_columns"),
-        ((F.coalesce("n_missing", F.lit(0)) == 0) & F.lit(same)).alias("passed"))
+    checks = []
+    for family in ("linear", "tree"):
+        own = [v for v in VARIANTS if v.family == family]
+        widest = next(v for v in own if v.include_leak)
+        for split, rows in splits.items():
+            wide = transform(widest, states[widest.name].within(rows.columns), rows, [])
+            kinds = {f.name: f.dataType for f in wide.schema.fields}
+            sums, report = [], []
+            for v in own:
+                names = feature_list(v, states[v.name].within(rows.columns))
+                missing = reduce(add, [is_missing(F.col(feat.quoted(n)), kinds[n]).cast("long") for n in names],
+                                 F.lit(0).cast("long"))
+                sums.append(F.coalesce(F.sum(missing), F.lit(0)).cast("long").alias(v.name))
+                same = F.lit(names == feature_list(v, states[v.name]))
+                report.append(F.struct(
+                    F.lit(v.name).alias("variant"), F.lit(split).alias("split"), F.col("n_rows"),
+                    F.col(v.name).alias("n_missing"), same.alias("same_columns"),
+                    ((F.col(v.name) == 0) & same).alias("passed")))
+            checks.append(wide.agg(F.count(F.lit(1)).alias("n_rows"), *sums).select(F.inline(F.array(*report))))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def describe_variants(spark: SparkSession, states: dict[str, feat.FittedState], seed: int) -> DataFrame:
+    """Width, leak flag, served models and primary flag of each variant."""
+    rows = [(v.name, len(feature_list(v, states[v.name])), v.include_leak, v.serves, not v.include_leak, seed)
+            for v in VARIANTS]
+    return spark.createDataFrame(rows, "variant string, n_features int, leak_included boolean, serves string, "
+                                       "primary boolean, seed int")

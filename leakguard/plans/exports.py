@@ -74,12 +74,14 @@ def ingest_exports_job(spark: SparkSession, lines: DataFrame, manifest: DataFram
 
 
 def featurize_exports_job(spark: SparkSession, lines: DataFrame, state_path: str,
-                          out: str) -> None:
-    """Write linear features of accepted export rows, one folder per export,
-    using saved state (refusing state of another format version)."""
+                          out: str, manifest: DataFrame | None = None) -> dict[str, int]:
+    """Write features of accepted export rows, one folder per export, using saved
+    state (refusing state of another format version). With a manifest, exports
+    whose verification fails are not read at all."""
+    if manifest is not None:
+        lines = ex.passed_exports(lines, ex.verify_deliveries(lines, manifest))
     accepted, _ = ex.ingest_lines(lines, FLOW_SCHEMA)
     rows = clean_table(accepted.drop("landed_at"), ROLES)
     features = apply_state_from(spark, state_path, rows, ["file_name", "line_no"])
     features.write.partitionBy("file_name").parquet(out)
-
-
+    return {"values": spark.read.parquet(out).count()}

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.operators import features as feat
+from leakguard.operators import variants as var
 from leakguard.operators.clean import clean_table, fill_missing_level
 from leakguard.operators.quantiles import approx_quantiles
+from leakguard.plans.preparation import prepared
 from leakguard.roles import DEFAULT_SEED, FLOW_ROLES
 from leakguard.session import scratch_path
+from leakguard.sources.fingerprints import file_fingerprints
 from leakguard.sources.state_store import load_state, save_state
-from leakguard.sources.tables import read_table
+from leakguard.sources.tables import read_table, table_path
 
 ROLES = FLOW_ROLES
 
@@ -21,10 +24,10 @@ def _clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fit_on_train(spark: SparkSession, folder: str, include_leak: bool = False,
-                 with_numeric: bool = True) -> feat.FittedState:
+                 learn: str = "scales") -> feat.FittedState:
     """Fit numeric and categorical state on all cleaned flow_train rows."""
     return feat.fit(_clean(spark, folder, "flow_train"), ROLES, include_leak=include_leak,
-                    with_numeric=with_numeric)
+                    learn=learn)
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +67,7 @@ def fold_rare_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """For each test row and categorical column, the indicator that is 1 (or null)."""
-    state = fit_on_train(spark, folder, with_numeric=False)
+    state = fit_on_train(spark, folder, learn="levels")
     test = _clean(spark, folder, "flow_test")
     stacked = F.stack(F.lit(len(state.categorical)), *[
         x for c in state.categorical for x in (F.lit(c), feat.one_hot_feature(state, c))])
@@ -73,7 +76,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Test categories as sorted-vocabulary codes, -1 for levels unseen in training."""
-    state = fit_on_train(spark, folder, with_numeric=False)
+    state = fit_on_train(spark, folder, learn="levels")
     test = _clean(spark, folder, "flow_test")
     return feat.ordinal_codes(test.select(ROLES.id, *state.categorical), state, [ROLES.id])
 
@@ -91,21 +94,21 @@ def linear_long(df: DataFrame, state: feat.FittedState, keep: list[str]) -> Data
 
 def tree_features(spark: SparkSession, folder: str) -> DataFrame:
     """Long median-filled numerics and ordinal codes of every test flow."""
-    state = fit_on_train(spark, folder)
+    state = fit_on_train(spark, folder, learn="medians")
     wide = feat.tree_transform(_clean(spark, folder, "flow_test"), state, [ROLES.id])
     return feat.to_long(wide, [ROLES.id], state.tree_names())
 
 
 def feature_names(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered linear feature names; fails on names equal but for case."""
-    state = fit_on_train(spark, folder)
+    state = fit_on_train(spark, folder, learn="names")
     rows = list(enumerate(state.linear_names()))
     return spark.createDataFrame(rows, "position int, feature string")
 
 
 def unseen_level_report(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows per column whose level training never saw or pooled, and where they go."""
-    state = fit_on_train(spark, folder, with_numeric=False)
+    state = fit_on_train(spark, folder, learn="levels")
     test = _clean(spark, folder, "flow_test")
     test_levels = feat.level_counts(test, state.categorical).withColumnRenamed("n", "n_test")
     joined = test_levels.join(state.vocabulary.select("column_name", "level", "kept"),
@@ -148,77 +151,69 @@ def apply_saved_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_state_from(spark: SparkSession, path: str, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Transform cleaned rows with linear state read from ``path`` (never refits)."""
+    """Long features of cleaned rows by the saved state of a variant (never refits)."""
     state, meta = load_state(spark, path)
-    names = state.linear_names()
+    variant = next(v for v in var.VARIANTS if v.name == meta["variant"])
+    names = var.feature_list(variant, state)
     if names != list(meta["feature_names"]):
         raise ValueError(f"{path}: saved feature names do not match the saved state")
-    return linear_long(df, state, keep)
-
-
+    return feat.to_long(var.transform(variant, state, df, keep), keep, names)
 
 
 # -- the four variants, fitted on the prepared train split ------------------------------------
 
-def _variant_run(spark: SparkSession, folder: str, save: bool):
-    from leakguard.operators import variants as var
-    from leakguard.plans.preparation import prepared
-    from leakguard.session import materialize
-
-    frame = materialize(prepared(spark, folder).frame)
-    train = frame.where(F.col("split") == "train").drop("split")
-    states = var.fit_variants(train, ROLES)
-    root = scratch_path(spark, "feature-variants") if save else None
-    checks, listing = [], []
-    for v in var.VARIANTS:
-        state = states[v.name]
-        names = var.feature_list(v, state)
-        if root:
-            save_state(state, f"{root}/{v.name}", v.name, DEFAULT_SEED, names)
-        wide = var.transform(v, state, frame.drop(ROLES.id), ["split"])
-        checks.append(var.check_splits(v, wide, names, "split", ["train", "val", "test"]))
-        listing += [(v.name, i, n) for i, n in enumerate(names)]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out, listing, states
+def _stored_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The prepared splits, written by split so that fitting and checking read only theirs."""
+    path = scratch_path(spark, "prepared-splits")
+    prepared(spark, folder).frame.write.partitionBy("split").parquet(path)
+    return var.split_tables(spark.read.parquet(path))
 
 
 def fit_feature_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the four variants on the prepared train split, save their state,
     transform every split and fail on missing values or differing columns;
     returns each variant's ordered feature names."""
-    checks, listing, _ = _variant_run(spark, folder, save=True)
-    failed = checks.where(~F.col("passed")).collect()
+    splits = _stored_splits(spark, folder)
+    states = var.fit_variants(splits["train"], ROLES)
+    return save_variants(spark, states, splits, scratch_path(spark, "feature-variants"), DEFAULT_SEED)
+
+
+def save_variants(spark: SparkSession, states: dict[str, feat.FittedState], splits: dict[str, DataFrame],
+                  out: str, seed: int) -> DataFrame:
+    """Write each variant's state, ``feature_lists`` and ``validation`` below ``out``; returns
+    the feature lists. Raises when a transformed split has missing values or other columns."""
+    listing = []
+    for v in var.VARIANTS:
+        names = var.feature_list(v, states[v.name])
+        save_state(states[v.name], f"{out}/{v.name}", v.name, seed, names)
+        listing += [(v.name, i, n) for i, n in enumerate(names)]
+    lists = spark.createDataFrame(listing, "variant string, position int, feature string")
+    lists.coalesce(1).write.json(f"{out}/feature_lists")
+    var.check_splits(states, splits).coalesce(1).write.json(f"{out}/validation")
+    failed = spark.read.json(f"{out}/validation").where(~F.col("passed")).collect()
     if failed:
         bad = ", ".join(f"{r['variant']}/{r['split']}" for r in failed)
-        raise ValueError(f"transformed splits failed validation: {bad}")
-    return spark.createDataFrame(listing, "variant string, position int, feature string")
+        raise ValueError(f"transformed splits failed validation: {bad}; see {out}/validation")
+    return lists
 
 
 def validate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant and split: rows, missing values, column agreement and a verdict."""
-    checks, _, _ = _variant_run(spark, folder, save=False)
-    return checks
+    splits = _stored_splits(spark, folder)
+    return var.check_splits(var.fit_variants(splits["train"], ROLES), splits)
 
 
 def feature_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Width, leak flag, served models and primary flag of each variant; the
     input files' fingerprints are written next to the manifest."""
-    from leakguard.operators import variants as var
-    from leakguard.plans.preparation import prepared
-    from leakguard.sources.fingerprints import file_fingerprints
-    from leakguard.sources.tables import table_path
-
-    frame = prepared(spark, folder).frame
-    states = var.fit_variants(frame.where(F.col("split") == "train").drop("split"), ROLES)
-    rows = [(v.name, len(var.feature_list(v, states[v.name])), v.include_leak, v.serves,
-             not v.include_leak, DEFAULT_SEED) for v in var.VARIANTS]
-    manifest = spark.createDataFrame(
-        rows, "variant string, n_features int, leak_included boolean, serves string, "
-              "primary boolean, seed int")
-    report = scratch_path(spark, "feature-manifest")
-    manifest.coalesce(1).write.json(f"{report}/manifest")
+    train = prepared(spark, folder).frame.where(F.col("split") == "train").drop("split")
+    manifest = var.describe_variants(spark, var.fit_variants(train, ROLES, learn="names"), DEFAULT_SEED)
     inputs = [table_path(folder, "flow_train"), table_path(folder, "flow_test")]
-    file_fingerprints(spark, inputs).coalesce(1).write.json(f"{report}/input_fingerprints")
+    write_manifest(manifest, inputs, scratch_path(spark, "feature-manifest"))
     return manifest
+
+
+def write_manifest(manifest: DataFrame, inputs: list[str], out: str) -> None:
+    """Write ``<out>/manifest`` and the fingerprints of the files it rests on, ``<out>/input_fingerprints``."""
+    manifest.coalesce(1).write.json(f"{out}/manifest")
+    file_fingerprints(manifest.sparkSession, inputs).coalesce(1).write.json(f"{out}/input_fingerprints")

@@ -1,8 +1,8 @@
 """Session helpers: a configured SparkSession and shared scratch locations.
 
 Intermediate results that must survive executor loss are written below the
-shared folder named by ``spark.checkpoint.dir``; nothing is written to a
-machine-local temporary folder.
+shared folder named by ``spark.checkpoint.dir``. Only a session in local mode
+without that setting makes a temporary folder.
 """
 
 from __future__ import annotations
@@ -79,10 +79,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Write a result as Parquet in the shared checkpoint folder and read it back.
 
-    Used where one result feeds several actions, so the work before it runs
-    once and a lost executor does not force a recomputation from the raw scan.
+    Used where one result feeds several actions: the work before it runs once, a
+    lost executor does not force a recomputation from the raw scan, and each
+    action reads only the columns it uses.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

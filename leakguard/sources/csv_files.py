@@ -1,9 +1,7 @@
 """Reading headed flow CSV files from storage.
 
-Fields are read as text, then null tokens and numbers are resolved with the
-same rules as delivered export lines, so a file on disk and the same file
-delivered as lines give the same rows. Spark's CSV reader drops a UTF-8
-byte-order mark, accepts CRLF and skips blank lines.
+Files are read as lines and parsed like delivered export lines, so a file on
+disk and the same file delivered as lines give the same rows.
 """
 
 from __future__ import annotations
@@ -12,38 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leakguard.sources.exports import _typed
-from leakguard.sources.flow_schema import FLOW_SCHEMA, NULL_TOKENS
+from leakguard.sources.exports import ingest_lines
+from leakguard.sources.flow_schema import FLOW_SCHEMA
 
 
 def read_flow_csv(spark: SparkSession, path: str, schema: T.StructType = FLOW_SCHEMA
                   ) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, rejected rows) of headed CSV files under ``path``.
+    """(typed rows, rejected lines) of headed CSV files under ``path``.
 
-    The header must name the schema's columns in order. A row whose numeric
-    field is not a number of its column's type is rejected with the raw text
-    of its fields and the first bad column.
+    Rejected lines carry file_name, reason and text: 'bad_header' for all lines of a file whose
+    first line does not name the schema's columns in order, else 'field_count' or
+    'bad_value:<column>'.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.option("header", True).option("enforceSchema", False)
-           .option("mode", "FAILFAST").schema(text_schema).csv(path))
-    raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
-    values = [F.when(~F.col(f.name).isin(list(NULL_TOKENS)), F.col(f.name)).alias(f.name)
-              for f in schema.fields]
-    nulled = raw.select("source_file", *values)
-    typed = nulled.select("source_file", *[F.col(f.name).alias(f"__raw_{f.name}")
-                                           for f in schema.fields],
-                          *[_typed(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name)
-                            for f in schema.fields])
-    bad = F.array(*[F.col(f"__raw_{f.name}").isNotNull() & F.col(f.name).isNull()
-                    for f in schema.fields])
-    first = F.array_position(bad, True)
-    names = F.array(*[F.lit(f.name) for f in schema.fields])
-    reason = F.when(first > 0, F.concat(F.lit("bad_value:"),
-                                        F.element_at(names, first.cast("int"))))
-    rows = F.struct(*[F.col(f"`{c}`") for c in typed.columns], reason.alias("reason"))
-    parsed = typed.select(F.inline(F.array(rows)))
-    accepted = parsed.where(F.col("reason").isNull()).select(*schema.fieldNames())
-    rejected = parsed.where(F.col("reason").isNotNull()).select(
-        "source_file", "reason", *[F.col(f"__raw_{f.name}").alias(f.name) for f in schema.fields])
-    return accepted, rejected
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        (F.col("_metadata.file_block_start") == 0).alias("begins"),
+        F.monotonically_increasing_id().alias("position"), F.col("value").alias("text"))
+    # positions ascend within a block of a file, so the least one of its first block is the header's
+    header = lines.where("begins").groupBy("file_name").agg(F.min("position").alias("header"))
+    numbered = lines.join(header, "file_name").withColumn(
+        "line_no", F.when(F.col("position") == F.col("header"), 1).otherwise(2))
+    accepted, rejected = ingest_lines(numbered, schema)
+    return accepted.select(*schema.fieldNames()), rejected.select("file_name", "reason", "text")

@@ -5,12 +5,18 @@ file may be delivered again later, and only its latest delivery counts. The
 functions here check deliveries against what was due, fingerprint them and
 parse them into typed flow rows, quarantining lines that do not fit.
 
-Every step is a projection or an aggregation over lines. The only group that
-holds a whole file is the fingerprint, whose size is checked first.
+Every step is a projection or an aggregation over lines, but for the fingerprint,
+which reads each delivery's lines in order.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +27,6 @@ from leakguard.sources.flow_schema import FLOW_SCHEMA, NULL_TOKENS
 BOM = "\ufeff"
 # A line's ending: \r\n or \n, at most once, at the very end.
 LINE_END_PATTERN = r"\r?\n$"
-# Spark holds a string in one value of at most 2 GiB.
-MAX_DELIVERY_BYTES = 2 * 1024 ** 3 - 1
 
 
 def without_line_end(text: Column) -> Column:
@@ -72,27 +76,34 @@ def verify_deliveries(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         (header_ok & cols_ok & rows_ok).alias("ok"))
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One running digest per delivery over lines sorted by delivery and line."""
+    rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+    for (name, landed), lines in groupby(rows, key=itemgetter(0, 1)):
+        digest, size = hashlib.sha256(), None
+        for *_, text in lines:
+            if text is not None:
+                digest.update(text)
+                size = (size or 0) + len(text)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name], pa.string()), pa.array([landed], pa.timestamp("us")), pa.array([size], pa.int64()),
+             pa.array([digest.hexdigest()[:16]])], ["file_name", "landed_at", "n_bytes", "sha256_16"])
+
+
 def fingerprint_deliveries(lines: DataFrame) -> DataFrame:
     """Per delivery: n_bytes and the first 16 hex digits of the SHA-256 of its
     lines' UTF-8 bytes concatenated in line order.
 
-    A digest is sequential over a file's bytes, so each delivery is one group;
-    its size is checked against Spark's single-value limit before hashing.
+    A digest is sequential over a file's bytes, so one task reads a delivery's sorted
+    lines; it holds one batch of them at a time, whatever the size.
     """
-    sized = lines.groupBy("file_name", "landed_at").agg(
-        F.sum(F.octet_length("text")).cast("long").alias("n_bytes"))
-    too_big = sized.where(F.col("n_bytes") > MAX_DELIVERY_BYTES).limit(1).collect()
-    if too_big:
-        raise ValueError(f"delivery {too_big[0]['file_name']} exceeds 2 GiB")
-    ordered = lines.groupBy("file_name", "landed_at").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
-    content = F.array_join(F.transform("lines", lambda x: x["text"]), "")
-    digests = ordered.select("file_name", "landed_at",
-                             F.substring(F.sha2(F.encode(content, "UTF-8"), 256), 1, 16)
-                             .alias("sha256_16"))
-    return sized.join(digests, ["file_name", "landed_at"]).select(
-        "file_name", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "n_bytes",
-        "sha256_16")
+    delivery = ["file_name", "landed_at"]
+    return (lines.where(F.col("file_name").isNotNull() & F.col("landed_at").isNotNull())
+            .select("file_name", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "line_no",
+                    F.encode("text", "UTF-8").alias("text"))
+            .repartition(*delivery).sortWithinPartitions(*delivery, "line_no", "text")
+            .select(*delivery, "text")
+            .mapInArrow(_digests, "file_name string, landed_at timestamp_ntz, n_bytes long, sha256_16 string"))
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:

@@ -15,7 +15,6 @@ with.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakguard.operators.features import FittedState, NumericParams, summarize_vocabulary
@@ -76,11 +75,7 @@ def load_state(spark: SparkSession, path: str,
     numeric = [NumericParams(r["column"], r["median"], r["q25"], r["q75"]) for r in numeric_rows]
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     categorical = list(meta["categorical"])
-    kept, pooled, size = summarize_vocabulary(vocabulary, categorical)
-    state = FittedState(numeric, categorical, vocabulary, kept, pooled, size,
+    kept, pooled = summarize_vocabulary(vocabulary, categorical)
+    state = FittedState(numeric, categorical, vocabulary, kept, pooled,
                         meta["include_leak"], tuple(meta["leak_columns"]))
     return state, meta
-
-
-def saved_version(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(f"{path}/meta").select(F.max("format_version")).collect()[0][0]

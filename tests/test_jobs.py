@@ -4,9 +4,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from leakguard import jobs
+from leakguard.operators import variants
+from leakguard.operators.clean import clean_table
 from leakguard.plans import evaluation, features, preparation
+from leakguard.roles import FLOW_ROLES
 from leakguard.sources.csv_files import read_flow_csv
 from leakguard.sources.state_store import StateVersionError, load_state, save_state
 from leakguard.sources.tables import read_table
@@ -28,6 +32,14 @@ def test_prepare_features_and_baselines_jobs(spark):
     widths = jobs.features_job(spark, f"{out}/splits", f"{out}/features")
     listing = features.fit_feature_variants(spark, path).groupBy("variant").count().collect()
     assert widths == {r["variant"]: r["count"] for r in listing}
+    described = {r["variant"]: r["n_features"] for r in spark.read.json(f"{out}/features/manifest").collect()}
+    assert described == widths
+    prints = spark.read.json(f"{out}/features/input_fingerprints").collect()
+    assert prints and all(len(r["sha256_16"]) == 16 for r in prints)
+    jobs.apply_job(spark, read_table(spark, path, "flow_test"), f"{out}/features/tree", f"{out}/applied")
+    applied = spark.read.parquet(f"{out}/applied")
+    assert applied.count() == widths["tree"] * read_table(spark, path, "flow_test").count()
+    assert applied.where("value is null").isEmpty()
     report = jobs.baselines_job(spark, f"{out}/splits", f"{out}/baselines")
     want = {(r["strategy"], r["split"]): r.asDict() for r in evaluation.baseline_report(spark, path).collect()}
     assert {(r["strategy"], r["split"]): r for r in report} == want
@@ -92,3 +104,31 @@ def test_featurize_exports_job_uses_saved_state(spark):
                                   f"{root}/state", f"{root}/features")
     written = spark.read.parquet(f"{root}/features").select("file_name", "line_no", "feature", "value")
     assert_same_rows(written.toPandas(), exports.featurize_new_exports(spark, path).toPandas())
+
+
+def test_a_split_without_a_column_fails_its_check(spark):
+    train = clean_table(read_table(spark, folder("sf0.001"), "flow_train"), FLOW_ROLES)
+    states = variants.fit_variants(train, FLOW_ROLES)
+    got = {(r["variant"], r["split"]): (r["n_missing"], r["same_columns"], r["passed"])
+           for r in variants.check_splits(states, {"train": train, "val": train.drop("dur"),
+                                                   "test": train.drop("sttl")}).collect()}
+    assert got == {(v, s): (0, ok, ok) for v in ("linear", "linear_with_leak", "tree", "tree_with_leak")
+                   for s, ok in (("train", True), ("val", False), ("test", not v.endswith("leak")))}
+
+
+def test_profile_job_writes_every_table(spark):
+    out = tempfile.mkdtemp(prefix="profile-")
+    for name in jobs.profile_job(spark, folder("sf0.001"), out)["tables"]:
+        assert not spark.read.parquet(f"{out}/{name}").isEmpty()
+
+
+def test_csv_with_a_truncated_record_and_a_wrong_header(spark):
+    """The records are made up for the test."""
+    schema = "id long, name string"
+    root = tempfile.mkdtemp(prefix="csv-")
+    for name, text in (("good", "id,name\n1,\"a\n2\n3,b\n"), ("wrong", "name,id\n4,c\n")):
+        with open(os.path.join(root, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    accepted, rejected = read_flow_csv(spark, root, StructType.fromDDL(schema))
+    assert {tuple(r) for r in accepted.collect()} == {(1, '"a'), (3, "b")}
+    assert {(r["reason"], r["text"]) for r in rejected.collect()} == {("field_count", "2"), ("bad_header", "4,c")}

@@ -110,17 +110,17 @@ def test_cap_keeps_29_and_pools_the_first_level_on_a_tie(spark):
 def test_ordinal_codes_with_unseen_level(spark):
     train = spark.createDataFrame([(1, "b"), (2, "b"), (3, "a")], "id long, c string")
     test = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z")], "id long, c string")
-    state = feat.fit(train, SMALL, with_numeric=False)
+    state = feat.fit(train, SMALL, learn="levels")
     codes = feat.ordinal_codes(test, state, ["id"]).orderBy("id").collect()
     assert [r["c"] for r in codes] == [0.0, 1.0, -1.0]
 
 
 def test_unseen_level_goes_to_pool_or_zeros(spark):
     train = spark.createDataFrame([(i, "a") for i in range(10)] + [(99, "b")], "id long, c string")
-    state = feat.fit(train, SMALL, with_numeric=False)
+    state = feat.fit(train, SMALL, learn="levels")
     test = spark.createDataFrame([(1, "z")], "id long, c string")
     assert test.select(feat.one_hot_feature(state, "c")).first()[0] == "c_infrequent"
-    only_frequent = feat.fit(train.where(F.col("c") == "a"), SMALL, with_numeric=False)
+    only_frequent = feat.fit(train.where(F.col("c") == "a"), SMALL, learn="levels")
     assert test.select(feat.one_hot_feature(only_frequent, "c")).first()[0] is None
 
 
