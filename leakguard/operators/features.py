@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from leakguard.operators.clean import MISSING_LEVEL, fill_missing_level
+from leakguard.operators.clean import fill_missing_level
 from leakguard.operators.quantiles import (exact_quantiles, median_filled_quantiles, non_null_counts,
                                            numeric_values)
 from leakguard.roles import Roles
