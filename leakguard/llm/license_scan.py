@@ -47,15 +47,17 @@ def _rules() -> list[tuple[re.Pattern, list[tuple[str, int, re.Pattern, bool]]]]
 
 def detections(chunk: Chunk) -> dict[int, list[tuple[int, int, str, int, bool]]]:
     """Detections in each row that has any: first word, word after the last, label, weight, always."""
-    plain = TO_WORDS[chunk.data].tobytes()
+    # a space after each row keeps its last word apart from the next row's first
+    plain = np.insert(TO_WORDS[chunk.data], chunk.offsets[1:], 32).tobytes()
+    offsets = chunk.offsets + np.arange(len(chunk) + 1)
     wanted = defaultdict(list)
     for keyword, rules in _rules():
         places = [m.start() for m in keyword.finditer(plain)]
-        for row in np.unique(np.searchsorted(chunk.offsets, places, "right") - 1).tolist():
+        for row in np.unique(np.searchsorted(offsets, places, "right") - 1).tolist():
             wanted[row] += rules
     found = {}
     for row, rules in wanted.items():
-        words = b" " + b" ".join(plain[chunk.offsets[row]:chunk.offsets[row + 1]].split()) + b" "
+        words = b" " + b" ".join(plain[offsets[row]:offsets[row + 1]].split()) + b" "
         spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
         hits = []
         for order, (label, weight, pattern, always) in enumerate(rules):

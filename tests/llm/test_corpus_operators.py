@@ -182,6 +182,13 @@ def test_licences_overlap_once(spark):
                            (3, [(0, "cc-by"), (0, "cc-by-sa"), (5, "cc-by")]), (4, []), (5, []), (5, [(0, "mit")])]
 
 
+def test_licences_at_the_ends_of_texts(spark):
+    docs = spark.createDataFrame([(1, "ends in a word"), (2, "All rights reserved"), (3, ""), (4, "CC BY"), (5, "the MIT"), (6, "License")],
+                                 "doc_id long, text string").coalesce(1)
+    out = {r["doc_id"]: [x["label"] for x in r["found"]] for r in license_scan.scan_licenses(docs).collect()}
+    assert out == {1: [], 2: ["reserved"], 3: [], 4: ["cc-by"], 5: [], 6: []}
+
+
 def test_personal_data_spans(spark, empty):
     # all made up for the test
     docs = spark.createDataFrame([
