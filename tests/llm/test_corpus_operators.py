@@ -199,6 +199,21 @@ def test_personal_data_spans(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_loose_personal_data_is_found_where_it_is_common(spark):
+    # all made up for the test
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    rows = []
+    for i in range(0, 600, 6):
+        rows += [(i, f"write to ann{digits(3)}@mail{digits(1)}.example.com today"), (i + 1, f"call +1 ({digits(3)}) 555-{digits(4)} now"),
+                 (i + 2, f"write to bob{digits(3)} at mail{digits(1)} dot example dot org today"),
+                 (i + 3, f"call 1 ({digits(3)}) 555-{digits(4)} now"), (i + 4, f"we met at noon{digits(2)}.then left, order {digits(11)}"),
+                 (i + 5, f"on 2024-05-{digits(2)} {digits(2)} they came")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kinds = collections.Counter((r["doc_id"] % 6, s["kind"]) for r in found for s in r["spans"] if s["kind"] in ("email", "phone"))
+    assert kinds == {(0, "email"): 100, (1, "phone"): 100, (2, "email"): 100, (3, "phone"): 100}
+
+
 def test_fingerprints_follow_the_text(spark, docs, rows, empty):
     out = {r["doc_id"]: r for r in fingerprints.edited_documents(docs).collect()}
     ordered = sorted((i, text or "") for i, text, *_ in rows)
