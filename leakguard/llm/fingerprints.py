@@ -2,12 +2,16 @@
 
 A spot signature starts at a common word such as "the" and chains the next content
 words, skipping common ones. Running text is full of common words while menus, ads and
-tables are not, so the signatures follow the text proper. A fingerprint is the sorted set
+tables are not, so the signatures follow the text proper. Long stretches without a common
+word, such as text in other languages, give all their runs of words instead. Both depend on
+nearby text only, so an edit leaves the signatures of the rest alone. A fingerprint is the sorted set
 of signature hashes. Everything here is a Spark SQL expression or join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "it", "for", "was"
                 "la", "le", "les", "des", "et", "que", "un", "une",
                 "der", "die", "das", "und", "ist", "ein", "nicht", "el", "los", "las", "en", "y", "de"]
 CHAIN_WORDS = 2
+#: Characters between two common words from which on every run of words is a signature.
+BARE_CHARS = 80
 NEIGHBOURS = 1024
 
 _COMMON = "(?:" + "|".join(COMMON_WORDS) + ")"
@@ -27,15 +33,43 @@ _CONTENT = rf"(?!{_COMMON}(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}]++"
 CHAIN = rf"(?<![\p{{L}}\p{{N}}]){_COMMON}(?=((?:{_GAP}(?:{_COMMON}{_GAP})*+{_CONTENT}){{{CHAIN_WORDS}}}))"
 #: A common word inside a chain with the gap around it, or a gap alone.
 FILLER = rf"{_GAP}(?:{_COMMON}{_GAP})*+"
+#: A common word on its own.
+ANCHOR = rf"(?<![\p{{L}}\p{{N}}]){_COMMON}(?![\p{{L}}\p{{N}}])"
+
+#: Scripts written without spaces, where each character counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_SPACED = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]"
+_WORD = rf"(?:[{_UNSPACED}]|{_SPACED}++)"
+_BETWEEN = r"[^\p{L}\p{N}\p{M}]"
+#: Consecutive words from each word on, captured before the first one is consumed.
+RUN = (rf"(?:(?<!{_SPACED})|(?=[{_UNSPACED}]))"
+       rf"(?=({_WORD}(?:{_BETWEEN}*+{_WORD}){{{CHAIN_WORDS - 1}}})){_WORD}")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(1)),
+                       lambda r: F.crc32(F.regexp_replace(r, _BETWEEN + "++", " ").cast("binary")))
 
 
 def signatures(text: Column) -> Column:
-    """Sorted distinct hashes of the spot signatures; a text without any is its own signature."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(CHAIN), F.lit(1))
-    hashes = F.transform(found, lambda c: F.crc32(F.regexp_replace(c, FILLER, " ").cast("binary")))
-    return (F.when(F.length(text) == 0, F.array().cast("array<bigint>"))
-            .when(F.size(found) == 0, F.array(F.crc32(text.cast("binary"))))
-            .otherwise(F.array_sort(F.array_distinct(hashes))))
+    """Sorted distinct hashes of the spot signatures.
+
+    A text without any gives all its runs of words, and one without these is its own signature.
+    """
+    lower = F.lower(text)
+    chains = F.transform(F.regexp_extract_all(lower, F.lit(CHAIN), F.lit(1)),
+                         lambda c: F.crc32(F.regexp_replace(c, FILLER, " ").cast("binary")))
+    bare = F.filter(F.split(lower, ANCHOR), lambda s: F.length(s) >= BARE_CHARS)
+    in_order = lambda hashes: F.array_sort(F.array_distinct(hashes))
+    or_whole = lambda runs: F.when(F.size(runs) > 0, runs).otherwise(F.array(F.crc32(text.cast("binary"))))
+    return F.when(F.length(text) == 0, F.array().cast("array<bigint>")).otherwise(_once(
+        in_order(F.concat(chains, F.flatten(F.transform(bare, _runs)))),
+        lambda found: F.when(F.size(found) > 0, found).otherwise(_once(in_order(_runs(lower)), or_whole))))
 
 
 def fingerprint(signature_set: Column) -> Column:
@@ -78,8 +112,8 @@ def similar_fingerprints(prints: DataFrame, at_least: float = 0.8) -> DataFrame:
             .where(F.col("likeness") >= at_least).distinct())
 
 
-def with_next(rows: DataFrame, carried: list[str]) -> DataFrame:
-    """Add ``next``, a struct of the carried columns of the row with the next larger doc_id.
+def with_next(rows: DataFrame, derived: dict[str, Column]) -> DataFrame:
+    """Add columns derived from the text, and ``next``: the text and these of the next larger doc_id.
 
     The last row gets the first one's. Only the first row of every block of neighbouring ids moves
     to another block. Rows without a doc_id get a null.
@@ -87,10 +121,12 @@ def with_next(rows: DataFrame, carried: list[str]) -> DataFrame:
     block = F.floor(F.col("doc_id") / NEIGHBOURS)
     rows = rows.withColumn("block", F.coalesce(block, F.xxhash64("text")))
     order = Window.partitionBy("block").orderBy("doc_id")
-    value = F.struct(*carried)
-    inside = rows.withColumn("next", F.lead(value).over(order))
+    value = F.struct("text", *derived)
+    inside = rows.withColumns(derived).withColumn("next", F.lead(value).over(order))
 
-    heads = rows.where("doc_id is not null").groupBy("block").agg(F.min_by(value, "doc_id").alias("head"))
+    # derived after the choice, so only for the first row of each block
+    heads = (rows.where("doc_id is not null").groupBy("block").agg(F.min_by("text", "doc_id").alias("text"))
+             .withColumns(derived).select("block", value.alias("head")))
     # blocks follow one another within groups, and groups among themselves
     ids = rows.where("doc_id is not null").select("block").distinct().withColumn(
         "wide", F.floor(F.col("block") / NEIGHBOURS))
@@ -114,7 +150,7 @@ def edited_documents(docs: DataFrame) -> DataFrame:
     doc_id has no next document: its copy is cut only. Equal ids follow each other in any order.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("signatures", signatures(F.col("text"))), ["text", "signatures"])
+    rows = with_next(rows, {"signatures": signatures(F.col("text"))})
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), half))

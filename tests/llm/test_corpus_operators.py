@@ -224,3 +224,13 @@ def test_fingerprints_follow_the_text(spark, docs, rows, empty):
     sets = [(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4, 5, 6]), (3, [1, 2, 3, 4, 5]), (4, [7, 8]), (5, [])]
     pairs = fingerprints.similar_fingerprints(spark.createDataFrame(sets, "doc_id long, signatures array<long>"))
     assert [(r["doc_id"], r["other_id"], round(r["likeness"], 3)) for r in pairs.collect()] == [(1, 2, 0.833)]
+
+
+def test_fingerprints_survive_edits_without_common_words(spark):
+    rng = random.Random(5)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(6))
+    texts = [" ".join(word("абвгдежз") for _ in range(60)), "".join(word("天地玄黃宇宙洪荒日月") for _ in range(60)),
+             " | ".join(word("bcdfghkm") for _ in range(60)), "the cat and the dog saw a bird in the tall tree " * 9]
+    out = fingerprints.edited_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = {r["doc_id"]: len({*r["signatures"]} & {*r["edited_signatures"]}) / len(r["signatures"]) for r in out.collect()}
+    assert min(kept.values()) > 0.4, kept
