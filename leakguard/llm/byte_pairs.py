@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,12 +28,10 @@ from leakguard.sources.tables import read_table
 
 #: Contractions, then letters, digits or marks with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of words whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 16 << 20
-#: Pairs of tokens, and matches of the split pattern, that it remembers.
-REMEMBERED = 500_000
+#: Matches of the split pattern, and pairs of tokens, that a Python worker remembers.
+REMEMBERED = 300_000
 NEVER = 1 << 62
-#: Bytes of texts whose words are looked up together.
+#: Bytes of texts whose different words are encoded together.
 CHUNK_BYTES = 4 << 20
 
 NO_SPACE = np.ones(256, bool)
@@ -119,72 +117,49 @@ class BytePairs:
         return [self.ranks[token] for token in tokens]
 
 
-class _Words(dict):
-    """Numbers of the words seen so far, with the tokens of each; looking one up adds it.
-
-    A word is what follows a single space, up to the next; its tokens include that space. A key that
-    begins with a space stands for what follows it, without one. No match of the split pattern
-    reaches over the end of a word unless white space stands there: such words are ``loose``.
-    """
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> Callable[[str], list[int]]:
+    """Tokens of a text, match by match."""
+    import regex
+    pairs, find = BytePairs(path), regex.compile(SPLIT_PATTERN).findall
+    known = lru_cache(maxsize=REMEMBERED)(lambda match: pairs.encode(match.encode().decode("latin-1")))
+    return lambda text: list(chain.from_iterable(map(known, find(text))))
 
-    def __init__(self, path: str):
-        import regex
-        super().__init__()
-        self.pairs, self.find = BytePairs(path), regex.compile(SPLIT_PATTERN).findall
-        self.encode_match = lru_cache(maxsize=REMEMBERED)(lambda match: self.pairs.encode(match.encode().decode("latin-1")))
-        self.start_afresh()
-
-    def start_afresh(self) -> None:
-        self.clear()
-        self.fresh, self.characters = [], 0
-        self.loose, self.sizes, self.tokens = np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        word = key[1:] if key[:1] == " " else " " + key
-        tokens = list(chain.from_iterable(map(self.encode_match, self.find(word))))
-        self.fresh.append((not key or key[0].isspace() and key[:1] != " " or key[-1].isspace(), tokens))
-        self.characters += len(key)
-        return number
-
-    def numbers(self, keys: list[str]) -> np.ndarray:
-        out = np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
-        if self.fresh:   # move what was learned of new words to the arrays
-            loose, tokens = zip(*self.fresh)
-            self.loose = np.append(self.loose, loose)
-            self.sizes = np.append(self.sizes, np.fromiter(map(len, tokens), np.int64))
-            self.tokens = np.append(self.tokens, np.fromiter(chain.from_iterable(tokens), np.uint32))
-            self.fresh = []
-        return out
-
-    def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all texts one after another, and where each text starts among them."""
-        if self.characters > REMEMBERED_CHARACTERS:
-            self.start_afresh()
-        starts, ends, first = spans(chunk, NO_SPACE)
-        row, heads = row_of(first), first[:-1][np.diff(first) > 0]
-        words = binaries(chunk.data[NO_SPACE[chunk.data]], np.concatenate([[0], np.cumsum(ends - starts)]))
-        coded = words.dictionary_encode()
-        numbers = self.numbers(coded.dictionary.cast(pa.string()).to_pylist())[np.asarray(coded.indices)]
-        numbers[heads] = self.numbers([" " + word for word in words.take(pa.array(heads)).cast(pa.string()).to_pylist()])
-
-        single = np.diff(first) - (np.diff(first) > 0)   # spaces of a text whose words have one between them
-        loose = np.bincount(row, self.loose[numbers], len(chunk)) > 0
-        loose |= np.diff(chunk.offsets) != np.bincount(row, ends - starts, len(chunk)) + single
-        parts = np.split(numbers, first[1:-1])
-        for i in np.flatnonzero(loose):
-            parts[i] = self.numbers([" " + match for match in self.find(chunk.text(i).decode())])
-        numbers = np.concatenate(parts)
-        n = self.sizes[numbers]
-        upto = np.concatenate([[0], np.cumsum(n)])
-        begins = np.cumsum(self.sizes) - self.sizes
-        tokens = self.tokens[np.repeat(begins[numbers] - upto[:-1], n) + np.arange(upto[-1])]
-        return tokens, upto[np.cumsum([0, *map(len, parts)])]
 
+def token_ids(chunk: Chunk, ranks: str) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts one after another, and where each text starts among them.
 
-@lru_cache(maxsize=2)
-def _words(path: str) -> _Words:
-    return _Words(path)
+    No match of the split pattern reaches over a single space between two other characters, so each
+    different word is encoded once, with the space before it. Texts with more white space somewhere
+    are encoded whole.
+    """
+    starts, ends, first = spans(chunk, NO_SPACE)
+    row, filled = row_of(first), np.diff(first) > 0
+    words = binaries(chunk.data[NO_SPACE[chunk.data]], np.concatenate([[0], np.cumsum(ends - starts)]))
+    coded = words.dictionary_encode()
+    numbers = np.asarray(coded.indices).astype(np.int64)
+    texts = coded.dictionary.cast(pa.string()).to_pylist()
+    loose = np.array([word[0].isspace() or word[-1].isspace() for word in texts], bool)
+    whole = np.bincount(row, loose[numbers], len(chunk)) > 0
+    whole |= np.diff(chunk.offsets) != np.bincount(row, ends - starts, len(chunk)) + np.diff(first) - filled
+
+    texts = [" " + word for word in texts]
+    heads = first[:-1][filled]   # no space stands before these
+    numbers[heads] = len(texts) + np.arange(len(heads))
+    texts += words.take(pa.array(heads)).cast(pa.string()).to_pylist()
+    parts = np.split(numbers, first[1:-1])
+    for i in np.flatnonzero(whole):
+        parts[i] = np.array([len(texts)])
+        texts.append(chunk.text(i).decode())
+    tokens = list(map(_encoder(ranks), texts))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    tokens = np.fromiter(chain.from_iterable(tokens), np.uint32, sizes.sum())
+
+    numbers = np.concatenate(parts)
+    upto = np.concatenate([[0], np.cumsum(sizes[numbers])])
+    begin = (np.cumsum(sizes) - sizes)[numbers] - upto[:-1]
+    return (tokens[np.repeat(begin, sizes[numbers]) + np.arange(upto[-1])],
+            upto[np.cumsum([0, *map(len, parts)])])
 
 
 @lru_cache(maxsize=2)
@@ -205,7 +180,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, limit=CHUNK_BYTES):
-            tokens, offsets = _words(ranks).encode(chunk)
+            tokens, offsets = token_ids(chunk, ranks)
             ids = binaries(tokens.astype("<u4").view(np.uint8), 4 * offsets)
             yield pa.RecordBatch.from_arrays([chunk.rows.column("doc_id"), ids], ["doc_id", "ids"])
 
