@@ -30,8 +30,8 @@ from leakguard.sources.tables import read_table
 WINDOW_WORDS = 4
 LEAST_COUNT = 30
 TOP_PHRASES = 2_000
-#: Bytes of texts that a task sorts at a time, and whose windows make up one range.
-SORTED_BYTES = 16 << 20
+#: Bytes of texts that a task sorts at a time, and of those whose windows make up one range.
+SORTED_BYTES, RANGE_BYTES = 4 << 20, 8 << 20
 #: The share of texts, and of their windows, that decide where ranges are cut. It changes no result.
 CUT_TEXTS, CUT_WINDOWS = 0.1, 1 / 50
 
@@ -170,12 +170,12 @@ def _some_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _range_borders(texts: DataFrame) -> list[tuple]:
-    """Where to cut the order of all windows into ranges that ``SORTED_BYTES`` of texts fill.
+    """Where to cut the order of all windows into ranges that ``RANGE_BYTES`` of texts fill.
 
-    There is one border, of at most some 200 bytes, for every 16 MiB of texts.
+    There is one border, of at most some 200 bytes, for every range.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = math.ceil(size / SORTED_BYTES)
+    ranges = math.ceil(size / RANGE_BYTES)
     if ranges < 2:
         return []
     some = texts.sample(CUT_TEXTS, 1).mapInArrow(_some_windows, "lang string, phrase string").distinct()

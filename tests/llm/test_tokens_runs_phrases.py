@@ -91,9 +91,10 @@ def phrases_by_hand(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("sorted_bytes", [1_500, 16 << 20])
-def test_collocations_equal_brute_force(spark, monkeypatch, sorted_bytes):
-    monkeypatch.setattr(collocations, "SORTED_BYTES", sorted_bytes)
+@pytest.mark.parametrize("size", [1_500, 8 << 20])
+def test_collocations_equal_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(collocations, "SORTED_BYTES", size)
+    monkeypatch.setattr(collocations, "RANGE_BYTES", size)
     monkeypatch.setattr(collocations, "CUT_TEXTS", 0.5)
     rng = random.Random(8)
     words = ["of", "the", "The", "sea", "été", "a\x01", "a", "\x00", "new", "York"]
