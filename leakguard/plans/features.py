@@ -162,7 +162,7 @@ def apply_state_from(spark: SparkSession, path: str, df: DataFrame, keep: list[s
 
 # -- the four variants, fitted on the prepared train split ------------------------------------
 
-def _stored_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def stored_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The prepared splits, written by split so that fitting and checking read only theirs."""
     path = scratch_path(spark, "prepared-splits")
     prepared(spark, folder).frame.write.partitionBy("split").parquet(path)
@@ -173,7 +173,7 @@ def fit_feature_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the four variants on the prepared train split, save their state,
     transform every split and fail on missing values or differing columns;
     returns each variant's ordered feature names."""
-    splits = _stored_splits(spark, folder)
+    splits = stored_splits(spark, folder)
     states = var.fit_variants(splits["train"], ROLES)
     return save_variants(spark, states, splits, scratch_path(spark, "feature-variants"), DEFAULT_SEED)
 
@@ -199,7 +199,7 @@ def save_variants(spark: SparkSession, states: dict[str, feat.FittedState], spli
 
 def validate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant and split: rows, missing values, column agreement and a verdict."""
-    splits = _stored_splits(spark, folder)
+    splits = stored_splits(spark, folder)
     return var.check_splits(var.fit_variants(splits["train"], ROLES), splits)
 
 
