@@ -29,7 +29,7 @@ from leakguard.sources.tables import read_table
 #: Contractions, then letters, digits or marks with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches of the split pattern, and pairs of tokens, that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 NEVER = 1 << 62
 #: Bytes of texts whose different words are encoded together.
 CHUNK_BYTES = 4 << 20
@@ -50,9 +50,8 @@ class BytePairs:
         for token in self.ranks:
             self.tree.add_word(token, token)
         self.tree.make_automaton()
-        # one entry for each place in the tree, for each token, and for each pair met
-        self.start_of = lru_cache(maxsize=None)(self._start_of)
-        self.stages = lru_cache(maxsize=None)(self._stages)
+        self.start_of = lru_cache(maxsize=REMEMBERED // 4)(self._start_of)
+        self.stages = lru_cache(maxsize=REMEMBERED // 20)(self._stages)
         self.can_follow = lru_cache(maxsize=REMEMBERED)(self._can_follow)
 
     def _start_of(self, text: str) -> str | None:
