@@ -31,7 +31,9 @@ WINDOW_WORDS = 4
 LEAST_COUNT = 30
 TOP_PHRASES = 2_000
 #: Bytes of texts that a task sorts at a time, and of those whose windows make up one range.
-SORTED_BYTES, RANGE_BYTES = 4 << 20, 8 << 20
+SORTED_BYTES, RANGE_BYTES = 4 << 20, 4 << 20
+#: Each range has a task of its own up to this number.
+MOST_TASKS = 20_000
 #: The share of texts, and of their windows, that decide where ranges are cut. It changes no result.
 CUT_TEXTS, CUT_WINDOWS = 0.1, 1 / 50
 
@@ -189,8 +191,10 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     lang, phrase, n_words and n. A row with no words gives the number of all words of the language.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    runs = texts.mapInArrow(_sorted_runs(_range_borders(texts)), "lang string, range int, phrases binary, counts array<int>")
-    parts = runs.repartition("range").sortWithinPartitions("range").mapInArrow(
+    borders = _range_borders(texts)
+    runs = texts.mapInArrow(_sorted_runs(borders), "lang string, range int, phrases binary, counts array<int>")
+    tasks = min(len(borders) + 1, MOST_TASKS)
+    parts = runs.repartitionById(tasks, F.col("range") % tasks).sortWithinPartitions("range").mapInArrow(
         _merged_runs(least), "lang string, phrase string, n_words int, n long")
     return (parts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= least) | (F.col("n_words") == 0)))
