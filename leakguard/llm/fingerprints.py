@@ -24,13 +24,18 @@ COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "it", "for", "was"
 CHAIN_WORDS = 2
 #: Characters between two common words from which on every run of words is a signature.
 BARE_CHARS = 80
-NEIGHBOURS = 1024
+#: Ids that differ only in so many last bits are neighbours.
+NEIGHBOUR_BITS = 10
+#: Each level of blocks joins up to 2 ** 18 of the level below, so three levels hold all 64-bit ids.
+LEVEL_BITS = 18
 
 _COMMON = "(?:" + "|".join(COMMON_WORDS) + ")"
-_GAP = r"[^\p{L}\p{N}]+"
+_GAP = r"[^\p{L}\p{N}]++"
 _CONTENT = rf"(?!{_COMMON}(?![\p{{L}}\p{{N}}]))[\p{{L}}\p{{N}}]++"
-#: The chain after an anchor is captured, not consumed, so chains may overlap.
-CHAIN = rf"(?<![\p{{L}}\p{{N}}]){_COMMON}(?=((?:{_GAP}(?:{_COMMON}{_GAP})*+{_CONTENT}){{{CHAIN_WORDS}}}))"
+#: The chain after an anchor is captured, not consumed, so chains may overlap. Of common words in a
+#: row only the last is an anchor, as the others lead to the same chain.
+CHAIN = (rf"(?<![\p{{L}}\p{{N}}]){_COMMON}"
+         rf"(?=({_GAP}{_CONTENT}(?:{_GAP}(?:{_COMMON}{_GAP})*+{_CONTENT}){{{CHAIN_WORDS - 1}}}))")
 #: A common word inside a chain with the gap around it, or a gap alone.
 FILLER = rf"{_GAP}(?:{_COMMON}{_GAP})*+"
 #: A common word on its own.
@@ -112,13 +117,34 @@ def similar_fingerprints(prints: DataFrame, at_least: float = 0.8) -> DataFrame:
             .where(F.col("likeness") >= at_least).distinct())
 
 
+def _followers(blocks: DataFrame) -> DataFrame:
+    """The next larger block of each (column block, all different); the last is followed by the first.
+
+    Blocks follow one another within groups, groups within larger ones, so that no task sorts
+    more than 2 ** LEVEL_BITS of them, however sparse the ids are.
+    """
+    above = None
+    for level in (2, 1, 0):
+        own = blocks.groupBy(F.shiftright("block", level * LEVEL_BITS).alias("part")).agg(F.min("block").alias("begin"))
+        if above is None:
+            everything = Window.orderBy("part")
+            after = F.min("begin").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            order = everything
+        else:
+            own = own.withColumn("up", F.shiftright("part", LEVEL_BITS)).join(above, "up")
+            after, order = F.col("after"), Window.partitionBy("up").orderBy("part")
+        following = F.coalesce(F.lead("begin").over(order), after)
+        above = own.select(F.col("part").alias("up"), following.alias("after"))
+    return above.select(F.col("up").alias("block"), F.col("after").alias("follower"))
+
+
 def with_next(rows: DataFrame, derived: dict[str, Column]) -> DataFrame:
     """Add columns derived from the text, and ``next``: the text and these of the next larger doc_id.
 
     The last row gets the first one's. Only the first row of every block of neighbouring ids moves
     to another block. Rows without a doc_id get a null.
     """
-    block = F.floor(F.col("doc_id") / NEIGHBOURS)
+    block = F.shiftright(F.col("doc_id").cast("long"), NEIGHBOUR_BITS)
     rows = rows.withColumn("block", F.coalesce(block, F.xxhash64("text")))
     order = Window.partitionBy("block").orderBy("doc_id")
     value = F.struct("text", *derived)
@@ -127,15 +153,7 @@ def with_next(rows: DataFrame, derived: dict[str, Column]) -> DataFrame:
     # derived after the choice, so only for the first row of each block
     heads = (rows.where("doc_id is not null").groupBy("block").agg(F.min_by("text", "doc_id").alias("text"))
              .withColumns(derived).select("block", value.alias("head")))
-    # blocks follow one another within groups, and groups among themselves
-    ids = rows.where("doc_id is not null").select("block").distinct().withColumn(
-        "wide", F.floor(F.col("block") / NEIGHBOURS))
-    groups = ids.groupBy("wide").agg(F.min("block").alias("begin"))
-    everything = Window.orderBy("wide")
-    groups = groups.select("wide", F.coalesce(F.lead("begin").over(everything), F.min("begin").over(
-        everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after"))
-    follow = ids.join(groups, "wide").select("block", F.coalesce(
-        F.lead("block").over(Window.partitionBy("wide").orderBy("block")), "after").alias("follower"))
+    follow = _followers(rows.where("doc_id is not null").select("block").distinct())
     following = follow.join(heads.withColumnRenamed("block", "follower"), "follower").select("block", "head")
     return inside.join(following, "block", "left").withColumn(
         "next", F.when(F.col("doc_id").isNotNull(), F.coalesce("next", "head"))).drop("head", "block")

@@ -97,8 +97,9 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENAL
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = first[:-1][order], lengths[order]
-    came = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(scores.shape[1])   # the narrowest type that holds every label
+    came = np.zeros(scores.shape, number)
+    stay = np.arange(scores.shape[1], dtype=number)
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
     total = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
@@ -109,7 +110,7 @@ def viterbi(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENAL
             came[at] = np.where(now >= switched, stay, best[:, None])
             now[:] = np.maximum(now, switched)
         now += scores[at]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), number)
     current = total.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]

@@ -4,12 +4,15 @@ Documents are sets of five-word shingles with a sketch of minwise tokens. In eac
 of several independent trees a document follows, at every node, two tokens that the
 node's path picks, into one child per token value. Similar documents agree on most
 tokens, so they share a child with high probability. Small nodes compare their
-members exhaustively; crowded ones branch again. The trees only decide which sets
-are brought together: every link is confirmed on the full sets.
+members exhaustively; crowded ones branch again, unless most members resemble the
+first one. The trees only decide which sets are brought together: every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from leakguard.llm.components import connected_components
 from leakguard.llm.storage import stored
 from leakguard.llm.text_batches import (LOWER, SPACES, Chunk, binaries, chunks, mix, row_of,
-                                        sequence_hashes, signed, span_hashes, spans)
+                                        sequence_hashes, signed, span_hashes, spans, whole_groups)
 from leakguard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -29,7 +32,12 @@ TOKENS = 64
 #: Sketches of linked sets agree on fewer tokens than this once in about ten million pairs.
 MIN_TOKENS = 38
 #: Two paths a node in four trees miss a pair at the lowest similarity once in a million.
-TREES, DEPTH, SMALL_NODE = 4, 3, 64
+TREES, SMALL_NODE = 4, 2048
+#: Below so many levels only every fourth node has two paths. At the lowest similarity a pair still
+#: shares ever more nodes, while documents that only share passages grow fewer per node.
+FORKED_LEVELS = 4
+#: A crowded node is one group of candidates if this share of its members resembles the first.
+ALIKE_SHARE = 0.75
 #: Shingles that one task compares at most, twice over.
 BLOCK_SHINGLES = 1_000_000
 
@@ -87,53 +95,75 @@ def _labels(linked: np.ndarray) -> np.ndarray:
 
 
 def _similar_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between members of small nodes whose sketches agree enough, each to its smallest doc_id."""
+    """Links between members of small nodes whose sketches agree enough, each to its smallest doc_id.
+
+    Rows come in the order of path and doc_id.
+    """
+    for batch in whole_groups(batches, "path"):
+        path = np.asarray(batch.column("path"))
+        sketch = _tokens(batch.column("sketch"))
+        cuts = np.flatnonzero(np.diff(path)) + 1
+        target = np.arange(len(path))
+        for low, high in zip([0, *cuts], [*cuts, len(path)]):
+            agreed = np.zeros((high - low, high - low), np.uint8)
+            for token in np.ascontiguousarray(sketch[low:high].T):
+                agreed += token[:, None] == token
+            target[low:high] = _labels(agreed >= MIN_TOKENS) + low
+        moved, ids = np.flatnonzero(target != np.arange(len(path))), batch.column("doc_id")
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(moved)), ids.take(pa.array(target[moved]))], ["a", "b"])
+
+
+def _tokens(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, TOKENS)
+
+
+def _resemble_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each member's sketch agrees enough with that of its node's first member."""
     for batch in batches:
-        members = batch.column("members")
-        where, inner = np.asarray(members.offsets), members.values
-        ids = inner.field("doc_id")
-        sketch = np.frombuffer(b"".join(inner.field("sketch").to_pylist()), np.uint16).reshape(-1, TOKENS)
-        a, b = [], []
-        for low, high in zip(where[:-1] - where[0], where[1:] - where[0]):
-            own = sketch[low:high]
-            labels = _labels((own[:, None] == own[None]).sum(axis=2) >= MIN_TOKENS)
-            moved = np.flatnonzero(labels != np.arange(high - low))
-            a.append(moved + low)
-            b.append(labels[moved] + low)
-        ids = ids if len(ids) == len(sketch) else ids.slice(where[0], len(sketch))
+        agreed = (_tokens(batch.column("sketch")) == _tokens(batch.column("first_sketch"))).sum(axis=1)
         yield pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(np.concatenate(a))), ids.take(pa.array(np.concatenate(b)))], ["a", "b"])
+            [*(batch.column(c) for c in ("path", "doc_id", "sketch", "first")), pa.array(agreed >= MIN_TOKENS)],
+            ["path", "doc_id", "sketch", "first", "alike"])
 
 
-def _branch(members: DataFrame) -> DataFrame:
-    """Send each member of a node to the two children that the node's path picks."""
+def _branch(members: DataFrame, forked: bool) -> DataFrame:
+    """Send each member of a node to the one or two children that the node's path picks."""
     one = F.pmod(F.xxhash64("path"), F.lit(TOKENS))
     two = F.pmod(one + 1 + F.pmod(F.xxhash64("path", F.lit(2)), F.lit(TOKENS - 1)), F.lit(TOKENS))
     child = [F.xxhash64("path", at, F.substring("sketch", (2 * at + 1).cast("int"), F.lit(2)))
              for at in (one, two)]
-    return members.select(F.explode(F.array(*child)).alias("path"), "doc_id", "sketch")
+    both = F.lit(True) if forked else F.pmod(F.xxhash64("path", F.lit(3)), F.lit(4)) == 0
+    return members.select(F.explode(F.when(both, F.array(*child)).otherwise(F.array(child[0]))).alias("path"),
+                          "doc_id", "sketch")
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
-    """Links (a, b) that hold every pair likely to be similar together, from doc_id and sketch."""
+    """Links (a, b) that hold every pair likely to be similar together, from doc_id and sketch.
+
+    A node branches until it is small or its members resemble each other. Members of a crowded
+    node that never part agree on every token, so the branching ends.
+    """
     nodes = sketches.select(F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])).alias("path"),
                             "doc_id", "sketch")
     links = []
-    for depth in range(DEPTH):
-        children = _branch(nodes)
+    for level in itertools.count():
+        children = _branch(nodes, level < FORKED_LEVELS)
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         children = stored(children.join(sizes.hint("merge"), "path"), "nodes")
-        small = (children.where(F.col("size") <= SMALL_NODE).groupBy("path")
-                 .agg(F.array_sort(F.collect_list(F.struct("doc_id", "sketch"))).alias("members")))
-        links.append(small.select("members").mapInArrow(_similar_members, "a long, b long"))
-        nodes = children.where(F.col("size") > SMALL_NODE).drop("size")
-    # what still crowds together after all branchings is very likely similar: bring it together
-    heads = nodes.groupBy("path").agg(F.min("doc_id").alias("b"))
-    links.append(nodes.join(heads, "path").select(F.col("doc_id").alias("a"), "b"))
-    out = links[0]
-    for more in links[1:]:
-        out = out.union(more)
-    return out
+        small = children.where(F.col("size") <= SMALL_NODE).select("path", "doc_id", "sketch")
+        links.append(small.repartition("path").sortWithinPartitions("path", "doc_id")
+                     .mapInArrow(_similar_members, "a long, b long"))
+        crowded = children.where(F.col("size") > SMALL_NODE).select("path", "doc_id", "sketch")
+        if crowded.isEmpty():
+            return functools.reduce(DataFrame.union, links)
+        first = crowded.groupBy("path").agg(F.min(F.struct("doc_id", "sketch")).alias("least")).select(
+            "path", F.col("least.doc_id").alias("first"), F.col("least.sketch").alias("first_sketch"))
+        judged = stored(crowded.join(first, "path").mapInArrow(
+            _resemble_first, "path long, doc_id long, sketch binary, first long, alike boolean"), "crowded")
+        groups = judged.groupBy("path").agg((F.avg(F.col("alike").cast("int")) >= ALIKE_SHARE).alias("group"))
+        judged = judged.join(groups, "path")
+        links.append(judged.where("group or alike").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+        nodes = judged.where("not group").select("path", "doc_id", "sketch")
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +247,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without a doc_id are linked with nothing and kept. An empty table gives an empty result.
 
     Equal sets are merged before any comparison. Node sizes and group members grow with the
-    documents, so they are joined by merging at every size and never broadcast. Groups too large for one task are compared in
-    pairs of blocks, so no group is held whole.
+    documents, so they are joined by merging at every size and never broadcast. Groups too large for
+    one task are compared in pairs of blocks, so no group is held whole.
     """
     texts = docs.select("doc_id", "text")
     sets = stored(texts.mapInArrow(

@@ -1,8 +1,10 @@
 """Vectorised word, line and sequence hashing over Arrow batches of texts.
 
 A chunk holds the bytes of several whole texts end to end with their offsets.
-Hashes are polynomials modulo 2**64 taken from prefix sums, so the hash of any
-span costs a subtraction and a multiplication; a final mix spreads their bits.
+Hashes are polynomials taken from prefix sums, so the hash of any span costs a
+subtraction and a multiplication; a final mix spreads their bits. Modulo 2**64 alone
+they fail together on some long patterns of two symbols, so each hash also holds a
+polynomial modulo a prime.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+PRIME = (1 << 31) - 1
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -76,12 +79,30 @@ def _powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return table(base), table(pow(base, -1, 1 << 64))
 
 
+@lru_cache(maxsize=8)
+def _prime_powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def table(b: int) -> np.ndarray:
+        out = np.ones(1 << bits, np.uint32)
+        for k in range(bits):
+            out[1 << k:2 << k] = out[:1 << k] * np.uint64(pow(b, 1 << k, PRIME)) % np.uint64(PRIME)
+        return out
+    return table(base % PRIME), table(pow(base, -1, PRIME))
+
+
+def _slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    bits, prime = max(20, len(values).bit_length()), np.uint64(PRIME)
+    powers, inverse = _powers(base, bits)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
+    powers, inverse = _prime_powers(base, bits)
+    np.cumsum(values % prime * powers[:len(values)] % prime, out=sums[1:])
+    return mix(hashes + mix((sums[ends] - sums[starts]) % prime * inverse[starts] % prime))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
     """64-bit hash of the bytes in each span; ``which`` picks one of two independent hashes."""
-    powers, inverse = _powers(BASES[which], max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return _slice_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, BASES[which])
 
 
 def spans(chunk: Chunk, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,10 +127,7 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def run_hashes(words: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hash of each run of ``length[i]`` consecutive word hashes that starts at ``at[i]``."""
-    powers, inverse = _powers(BASES[0], max(20, len(words).bit_length()))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * powers[:len(words)], out=sums[1:])
-    return mix((sums[at + length] - sums[at]) * inverse[at] + length.astype(np.uint64))
+    return _slice_hashes(words, at, at + length, BASES[0])
 
 
 def row_of(first: np.ndarray) -> np.ndarray:
