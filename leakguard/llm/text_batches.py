@@ -89,20 +89,27 @@ def _prime_powers(base: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return table(base % PRIME), table(pow(base, -1, PRIME))
 
 
-def _slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def _slice_hashes(values: np.ndarray, residues: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                  base: int) -> np.ndarray:
+    """Hashes of slices of ``values``; ``residues`` are the values modulo ``PRIME``."""
     bits, prime = max(20, len(values).bit_length()), np.uint64(PRIME)
     powers, inverse = _powers(base, bits)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:len(values)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
     powers, inverse = _prime_powers(base, bits)
-    np.cumsum(values % prime * powers[:len(values)] % prime, out=sums[1:])
+    terms = residues * powers[:len(values)]
+    folded = terms & prime   # 2**31 is 1 modulo the prime, so high bits may be added to the low ones
+    terms >>= np.uint64(31)
+    folded += terms
+    np.cumsum(folded, out=sums[1:])
     return mix(hashes + mix((sums[ends] - sums[starts]) % prime * inverse[starts] % prime))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
     """64-bit hash of the bytes in each span; ``which`` picks one of two independent hashes."""
-    return _slice_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, BASES[which])
+    values = data.astype(np.uint64) + np.uint64(1)
+    return _slice_hashes(values, values, starts, ends, BASES[which])
 
 
 def spans(chunk: Chunk, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +134,7 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def run_hashes(words: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hash of each run of ``length[i]`` consecutive word hashes that starts at ``at[i]``."""
-    return _slice_hashes(words, at, at + length, BASES[0])
+    return _slice_hashes(words, words % np.uint64(PRIME), at, at + length, BASES[0])
 
 
 def row_of(first: np.ndarray) -> np.ndarray:
