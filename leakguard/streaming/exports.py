@@ -24,19 +24,25 @@ def ingest_stream(arriving_lines: DataFrame, root: str, checkpoint: str,
     open_sink(spark, f"{root}/deliveries", ex.delivery_headers(lines).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ex.parse_lines(batch), f"{root}/lines", batch_id)
+        batch.persist()
+        write_batch(ex.parse_lines(batch), f"{root}/lines", batch_id, _once)
         write_batch(ex.delivery_headers(batch), f"{root}/deliveries", batch_id)
+        batch.unpersist()
 
     writer = (arriving_lines.writeStream.foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _once(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(["file_name", "landed_at", "line_no"])
+
+
 def _ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     parsed = read_batches(spark, f"{root}/lines").drop("batch_id")
     headers = read_batches(spark, f"{root}/deliveries").groupBy("file_name", "landed_at").agg(
         F.max("header_ok").alias("header_ok"))
-    return ex.accept_lines(parsed.dropDuplicates(["file_name", "landed_at", "line_no"]), headers)
+    return ex.accept_lines(_once(parsed), headers)
 
 
 def ingested_rows(spark: SparkSession, root: str) -> DataFrame:

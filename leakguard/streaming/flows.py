@@ -40,10 +40,15 @@ def dedup_stream(arriving: DataFrame, roles: Roles, sink: str, checkpoint: str,
     mode). These are appended to the sink; ``deduplicated_rows`` reads it.
     """
     clean = clean_table(arriving, roles)
-    groups = clean.groupBy(*roles.dedup_key(clean.columns)).agg(F.min(roles.id).alias(roles.id))
+    key = roles.dedup_key(clean.columns)
+    groups = clean.groupBy(*key).agg(F.min(roles.id).alias(roles.id))
     open_sink(arriving.sparkSession, sink, groups.schema)
+
+    def smallest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*key).agg(F.min(roles.id).alias(roles.id), F.max("batch_id").alias("batch_id"))
+
     writer = (groups.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id, smallest))
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
