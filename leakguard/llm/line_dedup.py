@@ -9,8 +9,10 @@ change what was decided before.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from leakguard.llm.storage import stored
 from leakguard.llm.text_batches import (LOWER, SPACES, Chunk, chunks, mix, row_of, signed,
                                         span_hashes)
 from leakguard.session import scratch_path
+from leakguard.sources.snapshots import newest_snapshot, record_snapshot
 from leakguard.sources.tables import read_table
 
 MIN_KEY_CHARS = 10
@@ -28,19 +31,27 @@ KEY = ["key_a", "key_b"]
 
 
 class LineRuns:
-    """Sorted, bucketed runs of line keys with the first document of each key."""
+    """Sorted, bucketed runs of line keys with the first document of each key.
 
-    def __init__(self, spark: SparkSession, fan_in: int = 3):
-        self.spark, self.fan_in = spark, fan_in
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[str]] = []
+    The runs are files below ``folder``: whoever opens it later goes on with the lines known by
+    then. One writer at a time may add lines.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint", fan_in: int = 3):
+        self.spark, self.folder, self.fan_in = spark, folder, fan_in
+        known = newest_snapshot(spark, folder) or {
+            "id_type": id_type, "buckets": int(spark.conf.get("spark.sql.shuffle.partitions")), "levels": []}
+        self.id_type, self.buckets = known["id_type"], known["buckets"]
+        self.levels: list[list[str]] = known["levels"]
 
     def add(self, keys: DataFrame) -> None:
         """Record the keys (columns key_a, key_b, doc_id) that no run holds yet."""
-        fresh = keys.groupBy(*KEY).agg(F.min("doc_id").alias("owner"))
+        fresh = keys.groupBy(*KEY).agg(F.min("doc_id").cast(self.id_type).alias("owner"))
         for run in self._runs():
-            fresh = fresh.join(self.spark.table(run).hint("merge"), KEY, "left_anti")
+            fresh = fresh.join(self._read(run).hint("merge"), KEY, "left_anti")
         self._write(fresh, 0)
+        record_snapshot(self.spark, self.folder, f"{time.time_ns():020d}",
+                        {"id_type": self.id_type, "buckets": self.buckets, "levels": self.levels})
 
     def owners(self) -> DataFrame:
         """One row per known key: key_a, key_b, owner."""
@@ -50,15 +61,23 @@ class LineRuns:
         return [run for level in self.levels for run in level]
 
     def _union(self, runs: list[str]) -> DataFrame:
-        out = self.spark.table(runs[0])
-        for run in runs[1:]:
-            out = out.unionByName(self.spark.table(run))
-        return out
+        return reduce(DataFrame.unionByName, map(self._read, runs))
+
+    def _read(self, run: str) -> DataFrame:
+        """The run with its buckets, which only a table can declare; the table goes, the files stay."""
+        path = f"{self.folder}/{run}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {run} (key_a BIGINT, key_b BIGINT, owner {self.id_type}) USING parquet "
+                       f"CLUSTERED BY (key_a, key_b) SORTED BY (key_a, key_b) INTO {self.buckets} BUCKETS "
+                       f"LOCATION '{path}'")
+        keys = self.spark.table(run)
+        self.spark.sql(f"DROP TABLE {run}")
+        return keys
 
     def _write(self, keys: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
         (keys.repartition(self.buckets, *KEY).write.bucketBy(self.buckets, *KEY).sortBy(*KEY)
-         .option("path", scratch_path(self.spark, "line-run")).saveAsTable(name))
+         .option("path", f"{self.folder}/{name}").saveAsTable(name))
+        self.spark.sql(f"DROP TABLE {name}")
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(name)
@@ -67,9 +86,9 @@ class LineRuns:
             self._write(self._union(merged), level + 1)
 
 
-def lines_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all lines, the first line of each row, and the stripped, lower-cased
-    line's two hashes, both 0 where it has under ``MIN_KEY_CHARS`` code points."""
+def lines_of(chunk: Chunk, hashes: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines, the first line of each row, and one or two hashes of each
+    stripped, lower-cased line, 0 where it has under ``MIN_KEY_CHARS`` code points."""
     data, offsets = chunk.data, chunk.offsets
     breaks = np.flatnonzero(data == 10)
     first = np.concatenate([[0], np.cumsum(np.diff(np.searchsorted(breaks, offsets)) + 1)])
@@ -86,8 +105,8 @@ def lines_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     long = points[right] - points[left] >= MIN_KEY_CHARS
     lowered = LOWER[data]
-    keys = np.zeros((2, len(starts)), np.uint64)
-    for which in (0, 1):
+    keys = np.zeros((hashes, len(starts)), np.uint64)
+    for which in range(hashes):
         keys[which, long] = span_hashes(lowered, left[long], right[long], which)
     return starts, ends, first, keys
 
@@ -107,7 +126,7 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        starts, ends, first, keys = lines_of(chunk)
+        starts, ends, first, keys = lines_of(chunk, 1)
         listed = chunk.rows.column("dropped_keys")
         counts = np.asarray(listed.value_lengths().fill_null(0))
         unwanted = np.asarray(listed.flatten()).astype(np.int64).view(np.uint64)
@@ -128,7 +147,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["doc_id", "text", "n_lines", "n_dropped", "rest"])
 
 
-def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, batches: int = 4, known: str | None = None) -> DataFrame:
     """Drop every line whose key an earlier document (smaller integer doc_id) holds.
 
     A key is the line without white space at its ends, A-Z lower-cased; keys under ten code
@@ -136,6 +155,11 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     doc_id, text (lines left, joined by a newline), n_lines, n_dropped and ``rest``, a struct of
     the other input columns. A null text is one empty line; rows without a doc_id keep their text;
     rows that share a doc_id are one document. An empty table gives an empty result.
+
+    ``known`` is a folder that keeps the lines of all deliveries given to it: lines that another
+    document of an earlier delivery holds are dropped too, and this delivery's lines are added.
+    Deliveries with ascending doc_ids lose the same lines as one table of them all, and a delivery that
+    is given again loses the same lines again.
     """
     rows = docs.select("doc_id", "text",
                        F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"))
@@ -143,13 +167,13 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     keys = stored(rows.where("doc_id is not null").select("doc_id", "text")
                   .mapInArrow(_line_keys, f"doc_id {id_type}, key_a long, key_b long"), "line-keys")
 
-    runs = LineRuns(docs.sparkSession)
+    runs = LineRuns(docs.sparkSession, known or scratch_path(docs.sparkSession, "line-runs"), id_type)
     cuts = sorted(set(keys.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)))
     for low, high in zip([None, *cuts], [*cuts, None]):
         batch = keys if low is None else keys.where(F.col("doc_id") > low)
         runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
 
-    repeated = (keys.join(runs.owners(), KEY).where("doc_id > owner")
+    repeated = (keys.join(runs.owners(), KEY).where("doc_id <> owner")
                 .groupBy("doc_id").agg(F.collect_list("key_a").alias("dropped_keys")))
     schema = rows.select("doc_id", "text", F.lit(0).cast("long").alias("n_lines"),
                          F.lit(0).cast("long").alias("n_dropped"), "rest").schema
