@@ -19,19 +19,21 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakguard.llm.storage import stored
 from leakguard.llm.text_batches import chunks
 from leakguard.llm.tree_rules import holds, paths_of
+from leakguard.operators.running import descending_running_sums, fixed_width_bucket
 from leakguard.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Examples that the trees are fitted on, at most; picked by a hash.
-TRAINING_PROPOSALS = 20_000
 ROUNDS, TREE_DEPTH = 12, 3
+#: More than a feature has different values, so that trees may split between any two; with fewer, Spark
+#: looks at some of the examples only when it picks places to split.
+BINS = 4096
 #: Share of positive examples above a kind's threshold, among those kept aside.
 PRECISION = 0.95
 
@@ -185,36 +187,40 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "spans", "proposals", "examples"])
 
 
+def least_scores(scored: DataFrame) -> dict[int, float]:
+    """The lowest score of each kind at which the precision is still reached.
+
+    It is no lower than that of the last positive example: what scores less is like none.
+    """
+    steps = stored(scored.groupBy("kind", "score").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("positive")).withColumn(
+        "bucket", fixed_width_bucket(F.col("score"), 0.0, 1.0, 4096)), "scores")
+    upto = descending_running_sums(steps, ["kind"], "bucket", "score", ["n", "positive"])
+    enough = upto.where(F.col("positive_from") / F.col("n_from") >= PRECISION).groupBy("kind").agg(F.min("score").alias("last"))
+    return {r["kind"]: r["least"] for r in steps.join(enough, "kind").where("positive > 0 and score >= last")
+            .groupBy("kind").agg(F.min("score").alias("least")).collect()}
+
+
 def fit_proposals(found: DataFrame):
-    """Whether a proposal is reported, as a function from its column, learned from ``found``.
+    """Whether a proposal is reported, as a function from its column, learned from all examples in ``found``.
 
-    Nothing is reported beyond the strict spans if the examples show one class only, and nothing of a
+    Examples with equal features are counted, so repeated writings cost one row. Nothing is reported beyond the strict spans if the examples show one class only, and nothing of a
     kind without positive examples or without a threshold that reaches the precision.
     """
-    sample = stored(found.select(F.explode("examples").alias("e")).select("e.*").orderBy(F.xxhash64("features", "source"))
-                    .limit(TRAINING_PROPOSALS)
-                    .select(array_to_vector("features").alias("features"), F.col("features")[0].cast("int").alias("kind"),
-                            "label", (F.pmod(F.xxhash64("source"), F.lit(4)) == 0).alias("aside")), "examples")
-    fitting, aside = sample.where("not aside"), sample.where("aside")
+    alike = found.select(F.explode("examples").alias("e")).select("e.*").groupBy(
+        "features", "label", (F.pmod(F.xxhash64("source"), F.lit(4)) == 0).alias("aside")).agg(
+        F.count("*").cast("double").alias("weight")).sortWithinPartitions("features", "label", "aside")
+    examples = stored(alike.select(array_to_vector("features").alias("features"), F.col("features")[0].cast("int").alias("kind"),
+                                   "label", "aside", "weight"), "examples")
+    fitting, aside = examples.where("not aside"), examples.where("aside")
     never: Column = F.lit(False)
     if fitting.select("label").distinct().count() < 2:
         return lambda proposal: never
-    model = GBTClassifier(maxIter=ROUNDS, maxDepth=TREE_DEPTH, seed=1).fit(fitting)
-    scored = model.transform(aside).select("kind", "label", "probability").collect()
+    model = GBTClassifier(maxIter=ROUNDS, maxDepth=TREE_DEPTH, maxBins=BINS, weightCol="weight", seed=1).fit(fitting)
     margins = {}
-    for number, kind in enumerate(KINDS):
-        own = [r for r in scored if r["kind"] == number]
-        scores = np.array([r["probability"][1] for r in own])
-        labels = np.array([r["label"] for r in own])
-        order = np.argsort(-scores, kind="stable")
-        precision = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-        last = np.append(scores[order][1:] != scores[order][:-1], True)[:len(order)]   # equal scores stay together
-        enough = np.flatnonzero((precision >= PRECISION) & last)
-        if len(enough):
-            # no lower than the last positive example: what scores less is like none
-            least = scores[order][:enough[-1] + 1][labels[order][:enough[-1] + 1] == 1].min()
-            least = float(np.clip(least, 1e-9, 1 - 1e-9))
-            margins[kind] = float(np.log(least / (1 - least)) / 2)   # boosting's probability is 1 / (1 + exp(-2 margin))
+    for number, least in least_scores(model.transform(aside).withColumn("score", vector_to_array("probability")[1])).items():
+        least = float(np.clip(least, 1e-9, 1 - 1e-9))
+        margins[KINDS[number]] = float(np.log(least / (1 - least)) / 2)   # boosting's probability is 1 / (1 + exp(-2 margin))
     leaves = [p for p in paths_of(model.toDebugString) if p.value is not None]
 
     def reported(proposal: Column) -> Column:

@@ -214,6 +214,18 @@ def test_loose_personal_data_is_found_where_it_is_common(spark):
     assert kinds == {(0, "email"): 100, (1, "phone"): 100, (2, "email"): 100, (3, "phone"): 100}
 
 
+def test_rare_personal_data_counts_among_many_examples(spark):
+    # made up for the test: 30 examples of loose emails among 300,000 numbers that are no phone
+    number = F.when(F.col("id") < 30, 0.0).otherwise(3.0)
+    features = F.array(number, F.when(F.col("id") < 30, 20.0).otherwise(F.col("id") % 400 + 30.0),
+                       *[(F.floor(F.col("id") / 400 ** i) % 30).cast("double") for i in range(1, 3)], *[F.lit(0.0)] * 15)
+    example = F.struct(features.alias("features"), (F.col("id") < 30).cast("double").alias("label"), F.col("id").alias("source"))
+    reported = personal_data.fit_proposals(spark.range(300_000).select(F.array(example).alias("examples")))
+    proposals = spark.range(29, 31).select(F.struct(F.when(F.col("id") < 30, "email").otherwise("phone").alias("kind"),
+                                                    features.alias("features")).alias("p"))
+    assert [r[0] for r in proposals.select(reported(F.col("p"))).collect()] == [True, False]
+
+
 def test_fingerprints_follow_the_text(spark, docs, rows, empty):
     out = {r["doc_id"]: r for r in fingerprints.edited_documents(docs).collect()}
     ordered = sorted((i, text or "") for i, text, *_ in rows)
