@@ -27,7 +27,11 @@ def remove_twins(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame
     ``right`` is reduced to its distinct keys first, which combines partially
     and so shrinks a repetitive hold-out before the join.
     """
-    keys = right.select(*key).distinct()
+    return without_keys(left, right.select(*key).distinct(), key)
+
+
+def without_keys(left: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``left`` whose ``key`` is none of the distinct ``keys`` (null equals null)."""
     keys, names = _suffixed(keys, key, "__r")
     return left.join(keys, null_safe_equal(left, keys, key, names), "left_anti")
 

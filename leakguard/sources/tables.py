@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,15 @@ def stream_source_pattern(path: str) -> str:
     return path
 
 
-def read_stream_table(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet table as a stream of arriving files, with the batch schema."""
+def read_stream_table(spark: SparkSession, folder: str, name: str, batches: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream of arriving files, with the batch schema.
+
+    The files that are there now arrive in ``batches`` micro-batches at most. A micro-batch costs
+    a pass over fixed tables and stored state, so their number must not grow with the files.
+    """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if batches:
+        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(table.inputFiles()) / batches)))
     return reader.parquet(stream_source_pattern(path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leakguard.operators.clean import clean_table
-from leakguard.operators.twins import remove_twins
+from leakguard.operators.twins import without_keys
 from leakguard.roles import Roles
 from leakguard.session import scratch_path
 from leakguard.streaming.batches import open_sink, read_batches, write_batch
@@ -24,7 +24,7 @@ def twin_filter_stream(arriving: DataFrame, frozen_test: DataFrame, roles: Roles
     spark = arriving.sparkSession
     path = scratch_path(spark, "test-keys")
     clean_table(frozen_test, roles).select(*predictors).distinct().write.parquet(path)
-    kept = remove_twins(train, spark.read.parquet(path), predictors).select(roles.id, roles.target)
+    kept = without_keys(train, spark.read.parquet(path), predictors).select(roles.id, roles.target)
     writer = (kept.writeStream.format("parquet").option("path", sink)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

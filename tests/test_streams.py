@@ -2,6 +2,7 @@
 over many micro-batches, out-of-order arrival and a restart."""
 
 import datetime
+import glob
 import os
 import tempfile
 
@@ -40,6 +41,19 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_micro_batches_do_not_grow_with_the_files(spark, tmp_path, job, sql):
+    for path in glob.glob(f"{folder('sf0.001')}/*.parquet"):
+        name = os.path.basename(path)
+        if name.startswith(("flow_", "export_lines", "model_scores")):
+            spark.read.parquet(path).repartition(10).write.parquet(str(tmp_path / name))
+    commits = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "stream-*", "checkpoint", "commits", "[0-9]*")
+    before = set(glob.glob(commits))
+    got = job(spark, str(tmp_path)).toPandas()
+    assert 1 < len(set(glob.glob(commits)) - before) <= P.BATCHES
+    assert_same_rows(got, duck(folder("sf0.001")).sql(sql).df())
+
+
 def _landing(spark, df, parts, first=None):
     """Write ``df`` as ``parts`` files into a fresh landing folder; with
     ``first``, only that many now, and a function that lands the rest."""
