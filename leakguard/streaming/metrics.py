@@ -18,9 +18,10 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
     flow_id) rows are dropped with streaming de-duplication state, and the
     counts are a streaming aggregation whose complete result (one row per
     model) is written after every micro-batch. The current metrics are those
-    of the latest batch.
+    of the latest batch. The labels are joined by merging, as broadcasting them would
+    gather them in the driver again for every micro-batch.
     """
-    scored = scores.join(labels, "flow_id").dropDuplicates(["model", "flow_id"])
+    scored = scores.join(labels.hint("merge"), "flow_id").dropDuplicates(["model", "flow_id"])
     pred = ev.hard_prediction(F.col("score"))
     y = F.col("label")
     counts = scored.groupBy("model").agg(

@@ -17,7 +17,7 @@ from leakguard.plans import streams_sql as S
 from leakguard.roles import FLOW_ROLES as R
 from leakguard.sources import exports as ex
 from leakguard.sources.flow_schema import FLOW_SCHEMA
-from leakguard.sources.tables import read_table
+from leakguard.sources.tables import read_stream_table, read_table
 from leakguard.streaming import exports as sx
 from leakguard.streaming import flows as sf
 from leakguard.streaming import metrics as sm
@@ -54,6 +54,16 @@ def test_micro_batches_do_not_grow_with_the_files(spark, tmp_path, job, sql):
     assert_same_rows(got, duck(folder("sf0.001")).sql(sql).df())
 
 
+def test_metrics_gather_no_labels_in_the_driver(spark, tmp_path):
+    path = folder("sf0.001")
+    labels = read_table(spark, path, "flow_test").select(F.col("id").alias("flow_id"), "label")
+    query = sm.model_metrics_stream(read_stream_table(spark, path, "model_scores"), labels, str(tmp_path / "sink"),
+                                    str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _landing(spark, df, parts, first=None):
     """Write ``df`` as ``parts`` files into a fresh landing folder; with
     ``first``, only that many now, and a function that lands the rest."""
