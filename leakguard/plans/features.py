@@ -216,4 +216,5 @@ def feature_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def write_manifest(manifest: DataFrame, inputs: list[str], out: str) -> None:
     """Write ``<out>/manifest`` and the fingerprints of the files it rests on, ``<out>/input_fingerprints``."""
     manifest.coalesce(1).write.json(f"{out}/manifest")
-    file_fingerprints(manifest.sparkSession, inputs).coalesce(1).write.json(f"{out}/input_fingerprints")
+    # the files are read in tasks of their own, only their digests come together
+    file_fingerprints(manifest.sparkSession, inputs).repartition(1).write.json(f"{out}/input_fingerprints")

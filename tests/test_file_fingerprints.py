@@ -4,6 +4,7 @@ import hashlib
 
 import pytest
 
+from leakguard.plans.features import write_manifest
 from leakguard.sources.fingerprints import MAX_VALUE_BYTES, file_fingerprints
 
 
@@ -26,3 +27,15 @@ def test_a_file_beyond_the_largest_value(spark, tmp_path):
         digest.update(bytes(min(1 << 24, size - at)))
     row = file_fingerprints(spark, [str(tmp_path / "sparse")]).first()
     assert (row["n_bytes"], row["sha256_16"]) == (size, digest.hexdigest()[:16])
+
+
+def test_manifest_digests_files_in_several_tasks(spark, tmp_path):
+    spark.range(60).repartition(6).write.parquet(str(tmp_path / "input"))
+    context = spark.sparkContext
+    context.setJobGroup("manifest", "fingerprints of six files")
+    write_manifest(spark.range(1), [str(tmp_path / "input")], str(tmp_path / "out"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("manifest") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) >= 6
+    assert spark.read.json(str(tmp_path / "out" / "input_fingerprints")).count() == 6
