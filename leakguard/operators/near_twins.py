@@ -46,7 +46,9 @@ def near_twins(left: DataFrame, right: DataFrame, numeric: list[str], categorica
 
     Values of ``categorical`` must be equal (null equals null), those of ``numeric`` close. Both tables are
     first reduced to distinct rows with their counts, so repeated flows are compared once. The grid lies
-    over the columns with the most cells; every pair in a cell is then compared on all columns.
+    over the columns with the most cells; every pair in a cell is then compared on all columns. A row of
+    ``right`` is looked for in up to sixteen cells by its number alone; its values only go to cells that
+    hold rows of ``left``.
     """
     columns = [*categorical, *numeric]
 
@@ -56,16 +58,18 @@ def near_twins(left: DataFrame, right: DataFrame, numeric: list[str], categorica
 
     rows = plain(left)
     ours = materialize(rows.select(*columns).distinct())
-    theirs = materialize(plain(right).groupBy(*columns).agg(F.count("*").alias("__n")))
+    theirs = materialize(plain(right).groupBy(*columns).agg(F.count("*").alias("__n"))
+                         .withColumn("__row", F.monotonically_increasing_id()))
     spread = ours.agg(*[F.approx_count_distinct(_cell(F.col(c))).alias(c) for c in numeric]).first()
     grid = sorted(numeric, key=lambda c: -spread[c])[:GRID_COLUMNS]
 
     kinds = [F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in categorical]
     ours = ours.withColumn("__cell", F.concat_ws("|", *kinds, *[_cell(F.col(c)) for c in grid]))
-    theirs = theirs.withColumn("__cell", F.concat_ws("|", *kinds))
+    places = theirs.select("__row", *grid, F.concat_ws("|", *kinds).alias("__cell"))
     for c in grid:   # at most two cells for each column, so sixteen for a row
-        theirs = theirs.withColumn("__place", F.explode(_both_cells(F.col(c)))).withColumn("__cell", F.concat_ws("|", "__cell", "__place"))
-    theirs = theirs.select("__cell", "__n", *[F.col(c).alias(f"{c}__r") for c in columns])
+        places = places.withColumn("__place", F.explode(_both_cells(F.col(c)))).withColumn("__cell", F.concat_ws("|", "__cell", "__place"))
+    shared = places.select("__row", "__cell").join(ours.select("__cell").distinct(), "__cell", "left_semi")
+    theirs = theirs.join(shared, "__row").select("__cell", "__n", *[F.col(c).alias(f"{c}__r") for c in columns])
     alike = reduce(and_, [F.col(c).eqNullSafe(F.col(f"{c}__r")) for c in categorical]
                    + [close(F.col(c), F.col(f"{c}__r")) for c in numeric])
     found = ours.join(theirs, "__cell").where(alike).groupBy(*columns).agg(F.sum("__n").alias("n_right_rows"))

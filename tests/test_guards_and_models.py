@@ -72,6 +72,17 @@ def test_near_twins_at_the_limit(spark):
     assert out == {1: 3, 3: 1}
 
 
+def test_near_twins_look_for_cells_without_all_values(spark):
+    df = spark.createDataFrame([(1, "x", 1.0, 2.0, 3.0, 4.0, 5.0)], "id long, kind string, a double, b double, c double, d double, other double")
+    plans, copied = [near_twins(df, df, ["a", "b", "c", "d", "other"], ["kind"], "id")._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        if plan.nodeName() == "Generate":
+            copied.append(plan.output().mkString(","))
+    assert copied and not any("other" in columns for columns in copied)
+
+
 def test_random_categories_tell_nothing(spark):
     """Levels that only one row has carry no trace of its label."""
     rows = [(i, i % 2, f"only-{i}") for i in range(400)]
