@@ -14,7 +14,7 @@ from leakguard.operators.prepare import mark_twins
 from leakguard.operators.twins import remove_twins
 from leakguard.plans.features import stored_splits
 from leakguard.roles import DEFAULT_SEED, DEFAULT_VAL_FRACTION, FLOW_ROLES, Roles
-from leakguard.session import scratch_path
+from leakguard.session import materialize, scratch_path
 from leakguard.sources.tables import read_table
 
 ROLES = FLOW_ROLES
@@ -47,7 +47,8 @@ def write_grouped_splits(train: DataFrame, test: DataFrame, out: str, roles: Rol
     written unfiltered."""
     visible = [c for c in roles.predictors(train.columns) if c not in roles.leak]
     deduped = dedup_keep_first(train, roles.dedup_key(train.columns), roles.id, count_col=None)
-    split = assign_grouped_split(remove_twins(deduped, test, visible), roles.id, roles.target, visible, seed, val_fraction)
+    kept = materialize(remove_twins(deduped, test, visible))   # read for the labels, the groups and their sides
+    split = assign_grouped_split(kept, roles.id, roles.target, visible, seed, val_fraction)
     rest = test.withColumn("group_id", F.lit(None).cast("long")).withColumn("split", F.lit("test"))
     split.unionByName(rest).write.partitionBy("split").parquet(out)
 

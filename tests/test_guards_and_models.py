@@ -53,6 +53,13 @@ def test_grouped_splits(spark, scale):
         assert abs((rows["split"] == "val").sum() - len(rows) / 5) <= largest
 
 
+def test_grouped_splits_clean_and_match_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(guards, "assign_grouped_split", lambda df, *rest: seen.append(df) or assign_grouped_split(df, *rest))
+    guards.prepare_grouped_splits(spark, folder("sf0.001"))
+    assert seen and not [f for f in seen[0].inputFiles() if "flow_t" in f]
+
+
 def test_grouped_split_with_mixed_groups_ignores_layout(spark):
     rng = random.Random(2)
     rows = [(i, rng.randrange(2), rng.choice([None, *range(150)]), "x") for i in range(900)]
