@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED = 100_000
 NEVER = 1 << 62
 #: Bytes of texts whose different words are encoded together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 NO_SPACE = np.ones(256, bool)
 NO_SPACE[0x20] = False
@@ -121,8 +121,22 @@ def _encoder(path: str) -> Callable[[str], list[int]]:
     """Tokens of a text, match by match."""
     import regex
     pairs, find = BytePairs(path), regex.compile(SPLIT_PATTERN).findall
-    known = lru_cache(maxsize=REMEMBERED)(lambda match: pairs.encode(match.encode().decode("latin-1")))
-    return lambda text: list(chain.from_iterable(map(known, find(text))))
+    known: dict[str, list[int]] = {}
+
+    def tokens(match: str) -> list[int]:
+        found = known.get(match)
+        if found is None:
+            found = pairs.encode(match.encode().decode("latin-1"))
+            if len(known) < REMEMBERED:   # common words come early; forgetting the oldest would lose them in every chunk
+                known[match] = found
+        return found
+
+    def encode(text: str) -> list[int]:
+        if text in known:   # a match by itself
+            return known[text]
+        matches = find(text)
+        return tokens(matches[0]) if len(matches) == 1 else list(chain.from_iterable(map(tokens, matches)))
+    return encode
 
 
 def token_ids(chunk: Chunk, ranks: str) -> tuple[np.ndarray, np.ndarray]:

@@ -33,6 +33,19 @@ def test_tokens_equal_the_library(spark):
     assert byte_pairs.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_common_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 40)
+    seen, encode = collections.Counter(), byte_pairs.BytePairs.encode
+    monkeypatch.setattr(byte_pairs.BytePairs, "encode", lambda self, match: seen.update([match]) or encode(self, match))
+    tokens = byte_pairs._encoder.__wrapped__(byte_pairs.rank_file())
+    results = set()
+    for n in range(3):
+        results.add(tuple(tokens(" commonest")))
+        for i in range(100):
+            tokens(" rare" + "x" * (100 * n + i))
+    assert seen[" commonest"] == 1 and len(results) == 1
+
+
 def runs_by_hand(words):
     found = {}
     for q in range(1, len(words) // 2 + 1):
