@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "leakguard",
@@ -38,8 +42,7 @@ def build_session(master: str | None = None, app_name: str = "leakguard",
         # Streaming de-duplication keeps every seen key: hold state in RocksDB
         # on local disk (checkpointed to the query's checkpoint location), not
         # on the executor heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        STATE_STORE_CONF: ROCKSDB,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -72,6 +75,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside hold their state in RocksDB, unless the session names a state store.
+
+    Spark's default keeps all state on the executors' heap, which a growing table outgrows.
+    A stream takes its settings when it starts, so the session's own are put back afterwards.
+    """
+    if spark.conf.get(STATE_STORE_CONF, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_CONF)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leakguard.operators.clean import clean_table
 from leakguard.operators.twins import without_keys
 from leakguard.roles import Roles
-from leakguard.session import scratch_path
+from leakguard.session import scratch_path, state_on_disk
 from leakguard.streaming.batches import open_sink, read_batches, write_batch
 
 
@@ -36,7 +36,7 @@ def dedup_stream(arriving: DataFrame, roles: Roles, sink: str, checkpoint: str,
     the one with the smallest id seen so far.
 
     A streaming aggregation keeps every group's smallest id in the state
-    store and emits only the groups that changed in a micro-batch (update
+    store, on local disk, and emits only the groups that changed in a micro-batch (update
     mode). These are appended to the sink; ``deduplicated_rows`` reads it.
     """
     clean = clean_table(arriving, roles)
@@ -50,7 +50,8 @@ def dedup_stream(arriving: DataFrame, roles: Roles, sink: str, checkpoint: str,
     writer = (groups.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id, smallest))
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(arriving.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def deduplicated_rows(spark: SparkSession, sink: str, roles: Roles) -> DataFrame:

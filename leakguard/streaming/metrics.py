@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leakguard.operators import evaluate as ev
+from leakguard.session import state_on_disk
 from leakguard.streaming.batches import open_sink, read_batches, write_batch
 
 
@@ -33,7 +34,8 @@ def model_metrics_stream(scores: DataFrame, labels: DataFrame, sink: str, checkp
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(scores.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def current_metrics(spark: SparkSession, sink: str) -> DataFrame:

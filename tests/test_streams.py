@@ -98,6 +98,20 @@ def test_dedup_stream_over_many_batches_and_restart(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_dedup_stream_keeps_its_state_off_the_heap(spark, tmp_path):
+    path = f"{folder('sf0.001')}/flow_train.parquet"
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)    # a session that names no state store
+    try:
+        arriving = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path[:-1] + "[t]")
+        sf.dedup_stream(arriving, R, str(tmp_path / "sink"), str(tmp_path / "checkpoint")).awaitTermination()
+        assert spark.conf.get(name, None) is None
+    finally:
+        spark.conf.set(name, before)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
 def test_smaller_id_arriving_later_replaces_kept_row(spark):
     train = read_table(spark, folder("sf0.001"), "flow_train")
     row = train.where(F.col("id") == 5)
