@@ -19,8 +19,12 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def edge_strip(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Text that begins and ends with visible ASCII, as most does, is spared the slow pattern.
+    """
+    clean = F.ascii(c).between(33, 126) & F.ascii(F.substring(c, -1, 1)).between(33, 126)
+    return F.when(clean, c).otherwise(F.regexp_replace(c, EDGE_SPACE_PATTERN, ""))
 
 
 def normalize_category(c: Column) -> Column:

@@ -11,7 +11,7 @@ from leakguard.operators.clean import clean_table, fill_missing_level
 from leakguard.operators.quantiles import approx_quantiles
 from leakguard.plans.preparation import prepared
 from leakguard.roles import DEFAULT_SEED, FLOW_ROLES
-from leakguard.session import scratch_path
+from leakguard.session import scratch_path, wide_rows
 from leakguard.sources.fingerprints import file_fingerprints
 from leakguard.sources.state_store import load_state, save_state
 from leakguard.sources.tables import read_table, table_path
@@ -165,7 +165,8 @@ def apply_state_from(spark: SparkSession, path: str, df: DataFrame, keep: list[s
 def stored_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The prepared splits, written by split so that fitting and checking read only theirs."""
     path = scratch_path(spark, "prepared-splits")
-    prepared(spark, folder).frame.write.partitionBy("split").parquet(path)
+    with wide_rows(spark):
+        prepared(spark, folder).frame.write.partitionBy("split").parquet(path)
     return var.split_tables(spark.read.parquet(path))
 
 

@@ -14,7 +14,7 @@ from leakguard.operators.clean import clean_table
 from leakguard.operators.target_encoding import encode_targets, fit_target_encoding, fold_of
 from leakguard.plans.features import stored_splits
 from leakguard.roles import DEFAULT_SEED, FLOW_ROLES, Roles
-from leakguard.session import materialize, scratch_path
+from leakguard.session import materialize, scratch_path, wide_rows
 from leakguard.sources.exports import ingest_lines
 from leakguard.sources.flow_schema import FLOW_SCHEMA
 from leakguard.sources.tables import read_table
@@ -32,14 +32,15 @@ def leak_ablation(spark: SparkSession, folder: str) -> DataFrame:
 def compare_variants(spark: SparkSession, splits: dict[str, DataFrame], out: str, roles: Roles = ROLES,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Train one classifier per variant on the train split, save each below ``out`` and score val and test."""
-    states = var.fit_variants(splits["train"], roles)
     rows = splits["val"].withColumn("split", F.lit("val")).unionByName(splits["test"].withColumn("split", F.lit("test")))
     scores = []
-    for v in var.VARIANTS:
-        train_classifier(v, states[v.name], splits["train"], roles.target, f"{out}/{v.name}", seed)
-        scores.append(classify(spark, f"{out}/{v.name}", rows, ["split", roles.target]).select(
-            F.lit(v.name).alias("variant"), "split", F.col(roles.target).alias("label"), "score"))
-    scored = materialize(reduce(DataFrame.unionByName, scores))
+    with wide_rows(spark):
+        states = var.fit_variants(splits["train"], roles)
+        for v in var.VARIANTS:
+            train_classifier(v, states[v.name], splits["train"], roles.target, f"{out}/{v.name}", seed)
+            scores.append(classify(spark, f"{out}/{v.name}", rows, ["split", roles.target]).select(
+                F.lit(v.name).alias("variant"), "split", F.col(roles.target).alias("label"), "score"))
+        scored = materialize(reduce(DataFrame.unionByName, scores))
     groups = ["variant", "split"]
     hard = scored.withColumn("prediction", ev.hard_prediction(F.col("score")))
     own = ev.confusion_metrics(hard, groups, "label", "prediction").join(ev.average_precision(scored, groups, "label", "score"), groups)
@@ -58,7 +59,8 @@ def score_new_exports(spark: SparkSession, folder: str) -> DataFrame:
     train = stored_splits(spark, folder)["train"]
     tree = next(v for v in var.VARIANTS if v.name == "tree")
     path = scratch_path(spark, "classifier")
-    train_classifier(tree, var.fit_variants(train, ROLES)[tree.name], train, ROLES.target, path, DEFAULT_SEED)
+    with wide_rows(spark):
+        train_classifier(tree, var.fit_variants(train, ROLES)[tree.name], train, ROLES.target, path, DEFAULT_SEED)
     return score_exports(spark, read_table(spark, folder, "export_lines"), path)
 
 

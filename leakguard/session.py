@@ -10,12 +10,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+METHOD_LIMIT_CONF = "spark.sql.codegen.hugeMethodLimit"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -76,20 +77,33 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside hold their state in RocksDB, unless the session names a state store.
-
-    Spark's default keeps all state on the executors' heap, which a growing table outgrows.
-    A stream takes its settings when it starts, so the session's own are put back afterwards.
-    """
-    if spark.conf.get(STATE_STORE_CONF, None):
+def preferred(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run what is inside with a setting, unless the session has one of its own."""
+    if spark.conf.get(name, None):
         yield
         return
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_CONF)
+        spark.conf.unset(name)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside hold their state in RocksDB, unless the session names a state store.
+
+    Spark's default keeps all state on the executors' heap, which a growing table outgrows.
+    """
+    return preferred(spark, STATE_STORE_CONF, ROCKSDB)
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Actions inside run wide projections as many small methods.
+
+    The JVM never compiles a method of over 8,000 bytes, and the one that Spark generates for a
+    projection of dozens of columns is larger, so it would be interpreted for every row.
+    """
+    return preferred(spark, METHOD_LIMIT_CONF, "8000")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

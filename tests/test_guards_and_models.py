@@ -107,6 +107,19 @@ def test_classifiers_beat_the_baseline(spark):
         assert r["f1"] > r["baseline_f1"] and r["pr_auc"] >= (1 + r["baseline_pr_auc"]) / 2, r
 
 
+def test_training_splits_wide_projections_into_small_methods(spark, monkeypatch):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+
+    def stop(*_):
+        seen.append(spark.conf.get(name, None))
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "train_classifier", stop)
+    with pytest.raises(InterruptedError):
+        models.leak_ablation(spark, folder("sf0.001"))
+    assert seen == ["8000"] and spark.conf.get(name, None) is None    # the session is left as it was
+
+
 def test_export_scores(spark):
     path = folder("sf0.001")
     scored = models.score_new_exports(spark, path).collect()
